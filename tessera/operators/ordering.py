@@ -149,8 +149,8 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
     wp = w.rowsBetween(Window.unboundedPreceding, 0)
     wn = w.rowsBetween(0, Window.unboundedFollowing)
     out = _fill_columns(data, columns, method, wp, wn, carry=True)
-    drop = [c for c in out.columns if c.startswith("__")]
-    return out.drop(*drop)
+    own = set(carry.columns) | {"__lpos", "__pos"}
+    return out.drop(*[c for c in out.columns if c in own and c not in df.columns])
 
 
 def _fill_columns(data: DataFrame, columns, method, wp, wn, carry) -> DataFrame:
