@@ -359,3 +359,15 @@ def score_new_students(spark: SparkSession, data_dir: str, unit_path: str | None
     pending = students(spark, data_dir).where(F.col(TARGET).isNull()).select(KEY, *FEATURES)
     return score_unit(unit, pending, "predicted_marks").select(KEY, *FEATURES, "predicted_marks")
 
+
+
+def read_marks_text(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Student marks from header-first comma-separated text with the declared
+    schema; lines that do not fit are written to ``quarantine_path`` with
+    their raw text instead of being returned."""
+    from tessera.sources.tables import MARKS_SCHEMA
+    from tessera.sources.text import read_csv_checked
+    good, bad = read_csv_checked(spark, path, MARKS_SCHEMA)
+    if quarantine_path:
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    return good

@@ -314,3 +314,40 @@ def offers_partitioned_write(spark: SparkSession, data_dir: str, out_dir: str |
     folder = output_folder(spark, "offers_partitioned_write", out_dir)
     cleaned = clean_offers_job(spark, data_dir, os.path.join(folder, "job"))
     return write_partitioned(cleaned, os.path.join(folder, "offers_by_quote_year"), "quote_year")
+
+
+# ----- segmentation -------------------------------------------------------------
+
+# Text columns of the cleaned offers turned into label codes before clustering.
+SEGMENT_TEXT = ["quote_year", "offer_stat_desc", "offer_billing_method", "pmnt_freq_desc", "current_bill_method",
+                "product_type", "partner_marker"]
+SEGMENT_YEARS = ["effective_year", "paid_to_year"]
+
+
+def segment_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Cleaned offers without gaps, label-encoded and standardized (fourteen features)."""
+    from tessera.functions.columns import nan_to_null
+    from tessera.operators.features import label_encode, standard_scale
+    from tessera.operators.imputation import drop_incomplete
+    cleaned = clean_offers_job(spark, data_dir, output_folder(spark, "segment_offers", out_dir))
+    rows = drop_incomplete(nan_to_null(cleaned), [c for c in CLEAN_COLUMNS if c != "offer_id"])
+    rows = label_encode(rows, SEGMENT_TEXT)
+    features = [c for c in CLEAN_COLUMNS if c != "offer_id"]
+    numeric = {c: (F.col(f"le_{c}") if c in SEGMENT_TEXT else F.col(c)).cast("double") for c in features}
+    rows = rows.select("offer_id", *[numeric[c].alias(f"__z_{c}") for c in features])
+    z = [f"__z_{c}" for c in features]
+    return materialize(standard_scale(rows, z)), z
+
+
+def segment_offers(spark: SparkSession, data_dir: str, k: int = 3, seed: int = 50) -> DataFrame:
+    """Three offer segments on label-encoded, standardized cleaned features."""
+    from tessera.operators.clustering import kmeans
+    rows, z = segment_rows(spark, data_dir)
+    return kmeans(rows, z, k, seed).select("offer_id", "cluster")
+
+
+def offers_k_sweep(spark: SparkSession, data_dir: str, seed: int = 50) -> DataFrame:
+    """Elbow and silhouette curve of the offer segmentation for k = 2..10."""
+    from tessera.plans.shoppers import SWEEP_KS, k_sweep
+    rows, z = segment_rows(spark, data_dir)
+    return k_sweep(rows, "offer_id", z, SWEEP_KS, seed)
