@@ -1,7 +1,7 @@
 -- Pearson r of sum assured and monthly premium per product type and overall.
 WITH o AS (SELECT DISTINCT ON (offer_id) product_type,
-                  CASE WHEN NOT isnan(offer_coverage_amount) THEN offer_coverage_amount END AS x,
-                  CASE WHEN NOT isnan(offer_premium_amount) THEN offer_premium_amount END AS y
+                  CASE WHEN NOT isnan(nullif(offer_coverage_amount, 1e308)) THEN offer_coverage_amount END AS x,
+                  CASE WHEN NOT isnan(nullif(offer_premium_amount, 1e308)) THEN offer_premium_amount END AS y
            FROM policy_offers),
 g AS (SELECT product_type, regr_count(y, x) AS n, regr_sxy(y, x) AS sxy, regr_sxx(y, x) AS sxx, regr_syy(y, x) AS syy
       FROM o WHERE product_type IS NOT NULL GROUP BY product_type

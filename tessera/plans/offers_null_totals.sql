@@ -4,11 +4,11 @@ WITH c AS (
     count(*) - count(offer_id) AS m1, count(*) - count(application_nr) AS m2, count(*) - count(partner_id) AS m3,
     count(*) - count(partner_marker) AS m4, count(*) - count(quote_generated_at) AS m5,
     count(*) - count(effective_date) AS m6, count(*) - count(paid_to_date) AS m7,
-    count(*) - count(CASE WHEN NOT isnan(offer_coverage_amount) THEN 1 END) AS m8,
-    count(*) - count(CASE WHEN NOT isnan(offer_premium_amount) THEN 1 END) AS m9,
-    count(*) - count(CASE WHEN NOT isnan(offered_nap) THEN 1 END) AS m10,
-    count(*) - count(CASE WHEN NOT isnan(issued_nap) THEN 1 END) AS m11,
-    count(*) - count(CASE WHEN NOT isnan(age_at_app_received) THEN 1 END) AS m12,
+    count(*) - count(CASE WHEN NOT isnan(nullif(offer_coverage_amount, 1e308)) THEN 1 END) AS m8,
+    count(*) - count(CASE WHEN NOT isnan(nullif(offer_premium_amount, 1e308)) THEN 1 END) AS m9,
+    count(*) - count(CASE WHEN NOT isnan(nullif(offered_nap, 1e308)) THEN 1 END) AS m10,
+    count(*) - count(CASE WHEN NOT isnan(nullif(issued_nap, 1e308)) THEN 1 END) AS m11,
+    count(*) - count(CASE WHEN NOT isnan(nullif(age_at_app_received, 1e308)) THEN 1 END) AS m12,
     count(*) - count(offer_stat_desc) AS m13, count(*) - count(offer_billing_method) AS m14,
     count(*) - count(pmnt_freq_desc) AS m15, count(*) - count(current_bill_method) AS m16,
     count(*) - count(product_type) AS m17, count(*) - count(agent_comment) AS m18,

@@ -1,6 +1,6 @@
 -- Thirty equal-width premium bins over the raw table.
 WITH v AS (SELECT offer_premium_amount AS v FROM policy_offers
-           WHERE offer_premium_amount IS NOT NULL AND NOT isnan(offer_premium_amount)),
+           WHERE offer_premium_amount IS NOT NULL AND NOT isnan(nullif(offer_premium_amount, 1e308))),
 s AS (SELECT min(v) AS lo, max(v) AS hi FROM v),
 b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31)),
 e AS (SELECT bin, lo + (bin - 1) * ((hi - lo) / 30) AS lower,
