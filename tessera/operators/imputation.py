@@ -80,3 +80,88 @@ def drop_incomplete(df: DataFrame, columns: list[str] | None = None) -> DataFram
         ok = quoted(c).isNotNull() & (~F.isnan(quoted(c)) if dt in ("double", "float") else F.lit(True))
         cond = ok if cond is None else cond & ok
     return df.where(cond)
+
+
+def _donor_block(columns: list[str], k: int):
+    import numpy as np
+    import pandas as pd
+
+    p = len(columns)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rk = np.asarray(pdf["r_k"].iloc[0], dtype=np.int64)
+        rx = np.array([[np.nan if v is None else v for v in row] for row in pdf["r_x"].iloc[0]], dtype=float)
+        dk = np.asarray(pdf["d_k"].iloc[0], dtype=np.int64)
+        dx = np.array([[np.nan if v is None else v for v in row] for row in pdf["d_x"].iloc[0]], dtype=float)
+        out = {"key": [], "col": [], "dist": [], "donor": [], "value": []}
+        d_has = ~np.isnan(dx)
+        for i in range(len(rk)):
+            r_has = ~np.isnan(rx[i])
+            shared = d_has & r_has
+            s = shared.sum(axis=1)
+            sq = np.where(shared, (dx - rx[i]) ** 2, 0.0).sum(axis=1)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                dist = np.sqrt(p / s * sq)
+            usable = (s > 0) & (dk != rk[i])
+            for c in np.nonzero(~r_has)[0]:
+                cand = np.nonzero(usable & d_has[:, c])[0]
+                if len(cand) == 0:
+                    continue
+                order = cand[np.lexsort((dk[cand], dist[cand]))[:k]]
+                out["key"].extend([rk[i]] * len(order))
+                out["col"].extend([int(c)] * len(order))
+                out["dist"].extend(dist[order].tolist())
+                out["donor"].extend(dk[order].tolist())
+                out["value"].extend(dx[order, c].tolist())
+        return pd.DataFrame(out, columns=["key", "col", "dist", "donor", "value"])
+    return run
+
+
+def knn_impute(df: DataFrame, key: str, columns: list[str], k: int = 2, block: int = 1024) -> DataFrame:
+    """Fill each missing value of ``columns`` with the mean of that column over
+    the k nearest donors: other rows that have it, at distance
+    sqrt(p / s * sum of squared differences over the s columns both rows
+    have) (undefined when s = 0), ties to the lower key.  Rows without a donor
+    take the column mean.  Distances always use the original values.
+
+    Rows with gaps are paired with all rows in bounded blocks; each block pair
+    is one vectorized task emitting at most k donors per gap, and a merge per
+    gap keeps the overall k best.  The work grows with (rows with gaps) x
+    (rows)."""
+    from pyspark.sql import types as T
+    x = F.array(*[clean_double(quoted(c)).cast("double") for c in columns])
+    rows = df.select(quoted(key).cast("bigint").alias("__k"), x.alias("__x"))
+    missing_any = None
+    for i in range(len(columns)):
+        m = F.col("__x")[i].isNull()
+        missing_any = m if missing_any is None else missing_any | m
+    recipients = rows.where(missing_any)
+    n_r, n_d = recipients.count(), rows.count()
+    filled = df
+    means = df.agg(*[F.avg(clean_double(quoted(c))).alias(c) for c in columns]).first()
+    if n_r:
+        nb_r, nb_d = max(1, -(-n_r // block)), max(1, -(-n_d // block))
+        r_blocks = recipients.groupBy(F.pmod(F.xxhash64("__k"), F.lit(nb_r)).alias("rblk")).agg(
+            F.collect_list("__k").alias("r_k"), F.collect_list("__x").alias("r_x"))
+        d_blocks = rows.groupBy(F.pmod(F.xxhash64(F.lit(5), "__k"), F.lit(nb_d)).alias("dblk")).agg(
+            F.collect_list("__k").alias("d_k"), F.collect_list("__x").alias("d_x"))
+        r_rep = r_blocks.select("rblk", F.explode(F.sequence(F.lit(0), F.lit(nb_d - 1))).alias("dblk"), "r_k", "r_x")
+        pairs = r_rep.join(d_blocks, "dblk")
+        schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("col", T.IntegerType()),
+                               T.StructField("dist", T.DoubleType()), T.StructField("donor", T.LongType()),
+                               T.StructField("value", T.DoubleType())])
+        cands = pairs.groupBy("rblk", "dblk").applyInPandas(_donor_block(columns, k), schema)
+        best = cands.groupBy("key", "col").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct("dist", "donor", "value"))), 1, k).alias("n"))
+        best = best.select("key", "col", (F.aggregate("n", F.lit(0.0), lambda a, e: a + e["value"])
+                                          / F.size("n")).alias("fill"))
+        wide = best.groupBy("key").pivot("col", list(range(len(columns)))).agg(F.first("fill"))
+        wide = wide.select(F.col("key").alias("__fk"),
+                           *[F.col(str(i)).alias(f"__fill_{i}") for i in range(len(columns))])
+        filled = df.join(wide, quoted(key).cast("bigint") == F.col("__fk"), "left")
+        filled = filled.withColumns({
+            c: F.coalesce(clean_double(quoted(c)), F.col(f"__fill_{i}"), F.lit(means[c]).cast("double"))
+            for i, c in enumerate(columns)}).drop("__fk", *[f"__fill_{i}" for i in range(len(columns))])
+    else:
+        filled = df.withColumns({c: clean_double(quoted(c)) for c in columns})
+    return filled

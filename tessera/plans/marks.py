@@ -226,14 +226,14 @@ def marks_tree_depth_sweep(spark: SparkSession, data_dir: str, depths=range(1, 2
     rows, feats = holdout_rows(spark, data_dir, seed)
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     nodes = trees.node_table(spark, trees.fit_tree(train, feats, TARGET, max(depths), seed))
-    y = F.col(TARGET).cast("double")
-    parts = []
-    for d in depths:
-        p = trees.tree_expression(nodes, feats, d, min_split)
-        parts.append(F.struct(F.lit(int(d)).alias("max_depth"), F.avg(F.abs(y - p)).alias("mae"),
-                              F.sqrt(F.avg((y - p) * (y - p))).alias("rmse")))
-    agg = test.agg(F.array(*parts).alias("r"))
-    return agg.select(F.explode("r").alias("r")).select("r.*")
+    depths = list(depths)
+    scored = trees.cut_predictions(test.select(TARGET, *feats), nodes, feats, [(d, min_split) for d in depths])
+    per = scored.select(F.col(TARGET).cast("double").alias("y"),
+                        F.posexplode("cut_predictions").alias("j", "p"))
+    err = F.col("y") - F.col("p")
+    out = per.groupBy("j").agg(F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    depth_of = F.element_at(F.array(*[F.lit(int(d)) for d in depths]), F.col("j") + 1)
+    return out.select(depth_of.alias("max_depth"), "mae", "rmse")
 
 
 def marks_tree_grid_search(spark: SparkSession, data_dir: str, depths=range(2, 11), splits=(10, 60),
@@ -246,20 +246,18 @@ def marks_tree_grid_search(spark: SparkSession, data_dir: str, depths=range(2, 1
     feats = [f"__z_{c}" for c in FEATURES]
     rows = materialize(contiguous_folds(rows, [KEY], folds))
     grid = [(d, s) for d in depths for s in splits]
-    y = F.col(TARGET).cast("double")
-    totals = {g: 0.0 for g in grid}
+    totals = [0.0] * len(grid)
     for f in range(folds):
         nodes = trees.node_table(spark, trees.fit_tree(rows.where(F.col("fold") != f), feats, TARGET,
                                                        max(depths), 42))
-        held = rows.where(F.col("fold") == f)
-        aggs = [F.avg((y - trees.tree_expression(nodes, feats, d, s)) ** 2).alias(f"m{i}")
-                for i, (d, s) in enumerate(grid)]
-        res = held.agg(*aggs).first()
-        for i, g in enumerate(grid):
-            totals[g] += res[f"m{i}"]
-    scores = {g: -totals[g] / folds for g in grid}
-    best = max(grid, key=lambda g: (scores[g], -grid.index(g)))
-    return spark.createDataFrame([(d, s, float(scores[(d, s)]), (d, s) == best) for d, s in grid],
+        held = rows.where(F.col("fold") == f).select(TARGET, *feats)
+        scored = trees.cut_predictions(held, nodes, feats, grid)
+        per = scored.select(F.col(TARGET).cast("double").alias("y"), F.posexplode("cut_predictions").alias("j", "p"))
+        for r in per.groupBy("j").agg(F.avg((F.col("y") - F.col("p")) ** 2).alias("mse")).collect():
+            totals[r["j"]] += r["mse"]
+    scores = [-t / folds for t in totals]
+    best = max(range(len(grid)), key=lambda i: (scores[i], -i))
+    return spark.createDataFrame([(d, s, float(scores[i]), i == best) for i, (d, s) in enumerate(grid)],
                                  "max_depth int, min_samples_split int, mean_neg_mse double, best boolean")
 
 

@@ -158,14 +158,23 @@ def segment_shoppers(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
                       F.col("cluster").cast("int"))
 
 
-def k_sweep(rows: DataFrame, key: str, features: list[str], ks: list[int], seed: int) -> DataFrame:
+def k_sweep(rows: DataFrame, key: str, features: list[str], ks: list[int], seed: int,
+            parallelism: int = 4) -> DataFrame:
     """wcss and exact silhouette of a seeded k-means for each k in ``ks``; the
-    silhouettes of all k share one blocked distance pass."""
-    labelled = rows.select(key, *features)
+    fits run concurrently and the silhouettes of all k share one blocked
+    distance pass."""
+    from concurrent.futures import ThreadPoolExecutor
+    base = rows.select(key, *features)
+
+    def fit(k):
+        return materialize(clu.kmeans(base, features, k, seed, name=f"__k{k}").select(key, f"__k{k}"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        fitted = list(pool.map(fit, ks))
+    labelled = base
     names = []
-    for k in ks:
-        fitted = clu.kmeans(rows.select(key, *features), features, k, seed, name=f"__k{k}")
-        labelled = labelled.join(fitted.select(key, f"__k{k}"), key)
+    for k, f in zip(ks, fitted):
+        labelled = labelled.join(f, key)
         names.append(f"__k{k}")
     labelled = materialize(labelled)
     wcss = [clu.within_ss(labelled, features, n).where(F.col(n).isNull())
@@ -200,3 +209,11 @@ def segment_budgets(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
     # Larger segment first.
     out = out.withColumn("cluster", (F.lit(k - 1) - F.col("cluster")).cast("int"))
     return out.select("customer_id", "mail", "cluster")
+
+
+def shoppers_knn_impute(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Missing shopper figures filled with the mean of the two most similar
+    shoppers that have the value (null-aware distance on unscaled figures)."""
+    from tessera.operators.imputation import knn_impute
+    df = shoppers(spark, data_dir).select("customer_id", *FIGURES)
+    return knn_impute(df, "customer_id", FIGURES, k)
