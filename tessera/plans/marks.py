@@ -369,3 +369,32 @@ def read_marks_text(spark: SparkSession, path: str, quarantine_path: str | None
     if quarantine_path:
         bad.write.mode("overwrite").parquet(quarantine_path)
     return good
+
+
+def marks_forest_grid_search(spark: SparkSession, data_dir: str, max_trees: int = 199, depths=range(2, 11),
+                             folds: int = 5, seed: int = 42, parallelism: int = 1) -> DataFrame:
+    """Mean held-out r2 over contiguous folds of every (tree count, depth)
+    forest, tree counts 1..199 and depths 2..10.
+
+    Every split considers all features and the bootstrap draws do not depend
+    on depth, so the depth-d forest is the deepest forest cut at depth d and
+    the n-tree forest is its first n trees: one fit per fold scores the grid."""
+    from concurrent.futures import ThreadPoolExecutor
+    rows = materialize(contiguous_folds(complete_students(spark, data_dir), [KEY], folds))
+    depths = list(depths)
+
+    def fold_scores(f):
+        model = trees.fit_forest(rows.where(F.col("fold") != f), FEATURES, TARGET, max_trees, max(depths), seed)
+        forest = trees.forest_nodes(spark, model)
+        errs = trees.forest_prefix_errors(rows.where(F.col("fold") == f), forest, FEATURES, TARGET, depths)
+        tss = F.col("sum_y2") - F.col("sum_y") * F.col("sum_y") / F.col("count")
+        r2 = F.when(tss > 0, 1 - F.col("sse") / tss).when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        return {(r["n_trees"], r["max_depth"]): r["r2"] for r in errs.select("n_trees", "max_depth", r2.alias("r2")).collect()}
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        per_fold = list(pool.map(fold_scores, range(folds)))
+    grid = [(n, d) for n in range(1, max_trees + 1) for d in depths]
+    scores = {g: sum(p[g] for p in per_fold) / folds for g in grid}
+    best = max(range(len(grid)), key=lambda i: (scores[grid[i]], -i))
+    return spark.createDataFrame([(n, d, float(scores[(n, d)]), i == best) for i, (n, d) in enumerate(grid)],
+                                 "n_trees int, max_depth int, mean_r2 double, best boolean")
