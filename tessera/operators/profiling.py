@@ -106,7 +106,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01,
+def approx_distinct_counts(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.015,
                            exact_below: int = 100) -> DataFrame:
     """Distinct counts per column from HyperLogLog++ sketches (relative
     standard deviation ``rsd``).  Columns whose estimate is small are recounted

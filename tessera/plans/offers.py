@@ -77,7 +77,7 @@ def offers_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offers_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct values per column (1% standard error, exact when small)."""
+    """Sketch-based distinct values per column (1.5% standard error, exact when small)."""
     return prof.approx_distinct_counts(raw(spark, data_dir, OFFERS))
 
 
