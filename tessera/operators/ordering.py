@@ -118,7 +118,7 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
         w = Window.partitionBy(*groups).orderBy(*keys)
         data = df.withColumn("__pos", F.row_number().over(w))
         wp = w.rowsBetween(Window.unboundedPreceding, 0)
-        wn = w.rowsBetween(0, Window.unboundedFollowing)
+        wn = _reversed(groups, keys)
         return _fill_columns(data, columns, method, wp, wn, carry=None).drop("__pos")
 
     bucketed = df.withColumn(_B, range_bucket(df, order_by, n_buckets))
@@ -147,12 +147,22 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
     carry = summary.select(*carries)
     data = local.join(F.broadcast(carry), _B).withColumn("__pos", F.col("__offset") + F.col("__lpos"))
     wp = w.rowsBetween(Window.unboundedPreceding, 0)
-    wn = w.rowsBetween(0, Window.unboundedFollowing)
+    wn = _reversed([F.col(_B)], keys)
     out = _fill_columns(data, columns, method, wp, wn, carry=True)
     own = set(carry.columns) | {"__lpos", "__pos"}
     return out.drop(*[c for c in out.columns if c in own and c not in df.columns])
 
 
+def _reversed(groups, keys):
+    """Frame from the last row back to the current one, in reversed order.
+
+    Spark grows an (unbounded preceding, current row) frame incrementally, but
+    re-aggregates a (current row, unbounded following) frame for every row;
+    reversing the order turns "first later value" into the cheap frame."""
+    rev = [k.desc_nulls_last() for k in keys]
+    return Window.partitionBy(*groups).orderBy(*rev).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def _fill_columns(data: DataFrame, columns, method, wp, wn, carry) -> DataFrame:
     exprs = {}
     for c in columns:
@@ -160,8 +170,8 @@ def _fill_columns(data: DataFrame, columns, method, wp, wn, carry) -> DataFrame:
         known_pos = F.when(v.isNotNull(), F.col("__pos"))
         prev_v = F.last(v, True).over(wp)
         prev_p = F.last(known_pos, True).over(wp)
-        next_v = F.first(v, True).over(wn)
-        next_p = F.first(known_pos, True).over(wn)
+        next_v = F.last(v, True).over(wn)
+        next_p = F.last(known_pos, True).over(wn)
         if carry:
             prev_v = F.coalesce(prev_v, F.col(f"__cprev_v_{c}"))
             prev_p = F.coalesce(prev_p, F.col(f"__cprev_p_{c}"))
