@@ -351,3 +351,27 @@ def offers_k_sweep(spark: SparkSession, data_dir: str, seed: int = 50) -> DataFr
     from tessera.plans.shoppers import SWEEP_KS, k_sweep
     rows, z = segment_rows(spark, data_dir)
     return k_sweep(rows, "offer_id", z, SWEEP_KS, seed)
+
+
+# ----- data-quality checks ------------------------------------------------------
+
+def offers_channel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known partner: distinct offers, offers without a keyed partner
+    marker, and offers whose marker (trimmed, case-folded) names a different
+    channel than the partner master data.
+
+    The hand-keyed marker is the cleaning job's segmentation input; this
+    report shows how far it can be trusted before it is used.  The master
+    table is fixed-size and broadcast, and the per-partner counts are partial
+    aggregates, so the dominant partner never gathers in one task."""
+    df = offers(spark, data_dir).select("offer_id", "partner_id", "partner_marker")
+    master = partners(spark, data_dir).select("partner_id", "channel")
+    joined = df.join(F.broadcast(master), "partner_id", "inner")
+    marker = F.lower(F.trim(F.col("partner_marker")))
+    return joined.groupBy("partner_id").agg(
+        F.count(F.lit(1)).alias("n_offers"),
+        F.count_if(F.col("partner_marker").isNull()).alias("n_marker_missing"),
+        F.count_if(marker != F.lower(F.col("channel"))).alias("n_mismatch"),
+        F.first("channel").alias("channel"))\
+        .select("partner_id", "channel", "n_offers", "n_marker_missing", "n_mismatch",
+                (F.col("n_mismatch") / F.col("n_offers")).alias("mismatch_share"))

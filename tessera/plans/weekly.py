@@ -144,3 +144,28 @@ def weekly_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     df = raw(spark, data_dir, WEEKLY)
     write_csv(df.orderBy(*KEY), path)
     return read_csv(spark, path, WEEKLY_SCHEMA)
+
+
+def weekly_market_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market: weeks expected on the common weekly calendar (every seventh
+    day from the first to the last week in the table), weeks present, weeks
+    missing, re-delivered copies and weeks without a refinance figure.
+
+    The calendar has one row per week of the table's span, so it stays small
+    however many markets there are; the per-market counts are one grouped
+    aggregate over the raw rows."""
+    df = raw(spark, data_dir, WEEKLY)
+    span = df.agg(F.min("week_date").alias("lo"), F.max("week_date").alias("hi"))
+    expected = span.select(F.size(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("n"))
+    per = df.groupBy("market_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct("week_date").alias("n_weeks_present"))
+    distinct_weeks = weekly(spark, data_dir).groupBy("market_id").agg(
+        F.count_if(F.col("refinance").isNull()).alias("n_missing_refinance"))
+    n_expected = expected.first()["n"]
+    return per.join(distinct_weeks, "market_id").select(
+        "market_id", F.lit(n_expected).cast("bigint").alias("n_weeks_expected"),
+        F.col("n_weeks_present").cast("bigint"),
+        (F.lit(n_expected) - F.col("n_weeks_present")).cast("bigint").alias("n_weeks_missing"),
+        (F.col("n_rows") - F.col("n_weeks_present")).cast("bigint").alias("n_repeated_rows"),
+        F.col("n_missing_refinance").cast("bigint"))
