@@ -79,3 +79,29 @@ def seeded_hash(seed: int, *keys) -> Column:
     """A 64-bit hash of ``keys`` salted with ``seed``: a reproducible random
     order that does not depend on partitioning or file order."""
     return F.xxhash64(F.lit(int(seed)), *[col(k) for k in keys])
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a naive timestamp, computed from
+    its calendar fields so no session time zone takes part."""
+    c = col(c)
+    seconds = F.date_part(F.lit("SECOND"), c).cast("decimal(10,6)")
+    return (F.unix_date(F.to_date(c)).cast("bigint") * F.lit(MICROS_PER_DAY)
+            + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(c).cast("bigint") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("bigint"))
+
+
+def micros_to_ntz(m) -> Column:
+    """Inverse of :func:`ntz_micros`: a naive timestamp from microseconds."""
+    m = col(m).cast("bigint")
+    days = F.floor(m / F.lit(MICROS_PER_DAY)).cast("int")
+    rest = m - days.cast("bigint") * F.lit(MICROS_PER_DAY)
+    day = F.date_from_unix_date(days)
+    hour = F.floor(rest / F.lit(3_600_000_000)).cast("int")
+    minute = F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int")
+    second = ((rest % F.lit(60_000_000)).cast("decimal(16,6)") / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day), hour, minute, second)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import col, seeded_hash
+from tessera.functions.columns import col, micros_to_ntz, ntz_micros, seeded_hash
 
 _B = "__bucket"
 
@@ -32,9 +32,10 @@ def _default_buckets(df: DataFrame) -> int:
 def _numeric_key(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DateType):
         return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        # Naive timestamps are read in the session zone, which the library pins to UTC.
-        return F.unix_micros(c.cast(T.TimestampType())).cast("double")
+    if isinstance(dtype, T.TimestampNTZType):
+        return ntz_micros(c).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("double")
     return c.cast("double")
 
 
@@ -189,16 +190,21 @@ def _fill_columns(data: DataFrame, columns, method, wp, wn, carry) -> DataFrame:
 
 def _interpolate(v, prev_v, prev_p, next_v, next_p, dtype) -> Column:
     is_time = isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
-    if is_time:
+    if isinstance(dtype, T.TimestampNTZType):
         def num(x):
-            return F.unix_micros(x.cast(T.TimestampType()))
+            return ntz_micros(x)
+    elif is_time:
+        def num(x):
+            return F.unix_micros(x)
     else:
         def num(x):
             return x.cast("double")
     frac = (F.col("__pos") - prev_p).cast("double") / (next_p - prev_p).cast("double")
     line = num(prev_v) + (num(next_v) - num(prev_v)) * frac
-    if is_time:
-        line = F.timestamp_micros(F.round(line).cast("bigint")).cast(dtype)
+    if isinstance(dtype, T.TimestampNTZType):
+        line = micros_to_ntz(F.round(line).cast("bigint"))
+    elif is_time:
+        line = F.timestamp_micros(F.round(line).cast("bigint"))
     inner = F.when(next_v.isNull(), prev_v).otherwise(line.cast(dtype) if not is_time else line)
     return F.when(v.isNotNull(), v).when(prev_v.isNull(), F.lit(None).cast(dtype)).otherwise(inner)
 

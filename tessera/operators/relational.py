@@ -73,9 +73,34 @@ def concat_rows(frames: list[DataFrame], order_by: list[str], source: str = "sou
                 position: str = "position") -> DataFrame:
     """Stack tables by column name (missing columns become null), tag each row
     with its input number and renumber all rows 0..n-1 by input, then
-    ``order_by``."""
-    tagged = None
+    ``order_by``.
+
+    Each input is numbered on its own (its order key spreads it over many
+    buckets) and shifted by the row count of the inputs before it, so no
+    input ever sits in a single bucket."""
+    out = None
+    offset = 0
     for i, frame in enumerate(frames):
         t = frame.withColumn(source, F.lit(i).cast("int"))
-        tagged = t if tagged is None else tagged.unionByName(t, allowMissingColumns=True)
-    return with_position(tagged, [source] + list(order_by), position)
+        numbered = with_position(t, list(order_by), position)
+        numbered = numbered.withColumn(position, F.col(position) + F.lit(offset))
+        offset += frame.count()
+        out = numbered if out is None else out.unionByName(numbered, allowMissingColumns=True)
+    return out
+
+
+# Largest dimension table sent whole to every task; beyond it a shuffle join.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
+                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a fact table to a dimension table.
+
+    The dimension is broadcast only after counting it: up to ``max_rows``
+    rows every task gets a copy and the fact side is never shuffled, so a hot
+    key on the fact side costs nothing extra.  A larger dimension takes a
+    shuffle join, where adaptive execution splits skewed partitions."""
+    n = dim.limit(max_rows + 1).count()
+    side = F.broadcast(dim) if n <= max_rows else dim
+    return fact.join(side, on, how)

@@ -18,7 +18,7 @@ from tessera.operators import distributions as dist
 from tessera.operators import profiling as prof
 from tessera.operators.imputation import fill_constant, fill_from_column, fill_mode
 from tessera.operators.ordering import ordered_fill, sample_n, systematic_sample, with_position
-from tessera.operators.relational import concat_rows, head_tail, rows_at_max, top_n
+from tessera.operators.relational import concat_rows, head_tail, join_dimension, rows_at_max, top_n
 from tessera.plans.common import distinct_table, materialize, output_folder, raw
 
 OFFERS = "policy_offers"
@@ -210,11 +210,11 @@ def partners(spark: SparkSession, data_dir: str) -> DataFrame:
 def offers_with_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers joined to partner master data; unknown partners drop out.
 
-    The master table is fixed-size (one row per partner), so it is broadcast
-    and the dominant partner's offers never meet in one task."""
+    The master table has one row per partner; after a size check it is
+    broadcast, so the dominant partner's offers never meet in one task."""
     df = offers(spark, data_dir).select("offer_id", "partner_id", "partner_marker")
     master = partners(spark, data_dir).select("partner_id", "partner_name", "channel", "region")
-    return df.join(F.broadcast(master), "partner_id", "inner") \
+    return join_dimension(df, master, "partner_id", "inner") \
         .select("offer_id", "partner_id", "partner_marker", "partner_name", "channel", "region")
 
 
@@ -223,7 +223,7 @@ def offers_left_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     df = offers(spark, data_dir).select("offer_id", "partner_id")
     master = partners(spark, data_dir).select("partner_id", "partner_name", "channel", "region",
                                               F.lit(True).alias("__known"))
-    return df.join(F.broadcast(master), "partner_id", "left").select(
+    return join_dimension(df, master, "partner_id", "left").select(
         "offer_id", "partner_id", "partner_name", "channel", "region",
         F.coalesce("__known", F.lit(False)).alias("known_partner"))
 
@@ -362,11 +362,11 @@ def offers_channel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The hand-keyed marker is the cleaning job's segmentation input; this
     report shows how far it can be trusted before it is used.  The master
-    table is fixed-size and broadcast, and the per-partner counts are partial
-    aggregates, so the dominant partner never gathers in one task."""
+    table is broadcast after a size check, and the per-partner counts are
+    partial aggregates, so the dominant partner never gathers in one task."""
     df = offers(spark, data_dir).select("offer_id", "partner_id", "partner_marker")
     master = partners(spark, data_dir).select("partner_id", "channel")
-    joined = df.join(F.broadcast(master), "partner_id", "inner")
+    joined = join_dimension(df, master, "partner_id", "inner")
     marker = F.lower(F.trim(F.col("partner_marker")))
     return joined.groupBy("partner_id").agg(
         F.count(F.lit(1)).alias("n_offers"),
