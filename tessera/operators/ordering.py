@@ -36,6 +36,13 @@ def _numeric_key(c: Column, dtype: T.DataType) -> Column:
         return ntz_micros(c).cast("double")
     if isinstance(dtype, T.TimestampType):
         return F.unix_micros(c).cast("double")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        # The first six bytes, right-padded, read as a number: non-decreasing in
+        # binary order, exact in a double; longer common prefixes share a bucket.
+        head = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0")
+        return F.conv(head, 16, 10).cast("double")
+    if isinstance(dtype, T.BooleanType):
+        return c.cast("int").cast("double")
     return c.cast("double")
 
 

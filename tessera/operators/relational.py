@@ -78,10 +78,15 @@ def concat_rows(frames: list[DataFrame], order_by: list[str], source: str = "sou
     Each input is numbered on its own (its order key spreads it over many
     buckets) and shifted by the row count of the inputs before it, so no
     input ever sits in a single bucket."""
+    types = {}
+    for frame in frames:
+        for f in frame.schema.fields:
+            types.setdefault(f.name, f.dataType)
     out = None
     offset = 0
     for i, frame in enumerate(frames):
-        t = frame.withColumn(source, F.lit(i).cast("int"))
+        missing = {c: F.lit(None).cast(t) for c, t in types.items() if c not in frame.columns}
+        t = frame.withColumns(missing).select(*[quoted(c) for c in types]).withColumn(source, F.lit(i).cast("int"))
         numbered = with_position(t, list(order_by), position)
         numbered = numbered.withColumn(position, F.col(position) + F.lit(offset))
         offset += frame.count()

@@ -86,3 +86,12 @@ def test_sample_n_and_systematic(spark):
     assert len(sample_n(df.limit(40), "k", 100, 7).collect()) == 40
     sys = systematic_sample(df, ["k"], 1000).toPandas().sort_values("k")
     assert list(sys.k) == [0, 1000, 2000]
+
+
+def test_position_on_text_key(spark):
+    words = ["b", "ab", "a", "", "zz", "Z", " a", "abé", "abc", "a b"] * 7
+    rows = [(w, i) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "w string, i long")
+    got = with_position(df, ["w", "i"], n_buckets=4).toPandas()
+    expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
+    assert [(r.w, r.i) for r in got.sort_values("position").itertuples()] == expected
