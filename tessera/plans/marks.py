@@ -337,7 +337,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Predictions of a fitted unit before saving and after loading it back."""
     unit = fit_marks_unit(complete_students(spark, data_dir))
     path = os.path.join(output_folder(spark, "model_roundtrip", out_dir), "marks_unit")
-    unit.write().overwrite().save(path)
+    unit.write().save(path)
     loaded = PipelineModel.load(path)
     rows = drop_incomplete(students(spark, data_dir), FEATURES).select(KEY, *FEATURES)
     before = score_unit(unit, rows, "before").select(KEY, "before")
@@ -352,7 +352,7 @@ def score_new_students(spark: SparkSession, data_dir: str, unit_path: str | None
     saved, then loaded back, so scoring always goes through storage."""
     if unit_path is None:
         unit_path = os.path.join(output_folder(spark, "score_new_students"), "marks_unit")
-        fit_marks_unit(complete_students(spark, data_dir)).write().overwrite().save(unit_path)
+        fit_marks_unit(complete_students(spark, data_dir)).write().save(unit_path)
     unit = PipelineModel.load(unit_path)
     pending = students(spark, data_dir).where(F.col(TARGET).isNull()).select(KEY, *FEATURES)
     return score_unit(unit, pending, "predicted_marks").select(KEY, *FEATURES, "predicted_marks")
@@ -367,7 +367,7 @@ def read_marks_text(spark: SparkSession, path: str, quarantine_path: str | None
     from tessera.sources.text import read_csv_checked
     good, bad = read_csv_checked(spark, path, MARKS_SCHEMA)
     if quarantine_path:
-        bad.write.mode("overwrite").parquet(quarantine_path)
+        bad.write.mode("errorifexists").parquet(quarantine_path)
     return good
 
 

@@ -248,7 +248,7 @@ def invalid_dates(df: DataFrame) -> DataFrame:
 def offer_date_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every invalid offer date text to a quarantine table and return it."""
     path = os.path.join(output_folder(spark, "offer_date_quarantine", out_dir), "quarantine")
-    invalid_dates(offers(spark, data_dir)).write.mode("overwrite").parquet(path)
+    invalid_dates(offers(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -286,12 +286,12 @@ def clean_offers_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     ``quarantine`` (invalid date text), ``nulls_before`` / ``nulls_after``
     (column profiles) and ``cleaned`` (the result, which is returned)."""
     source = offers(spark, data_dir)
-    invalid_dates(source).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-    prof.column_profile(source).write.mode("overwrite").parquet(os.path.join(out_dir, "nulls_before"))
+    invalid_dates(source).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
+    prof.column_profile(source).write.mode("errorifexists").parquet(os.path.join(out_dir, "nulls_before"))
     cleaned_path = os.path.join(out_dir, "cleaned")
-    clean_offer_rows(source).write.mode("overwrite").parquet(cleaned_path)
+    clean_offer_rows(source).write.mode("errorifexists").parquet(cleaned_path)
     cleaned = spark.read.parquet(cleaned_path)
-    prof.column_profile(cleaned).write.mode("overwrite").parquet(os.path.join(out_dir, "nulls_after"))
+    prof.column_profile(cleaned).write.mode("errorifexists").parquet(os.path.join(out_dir, "nulls_after"))
     return cleaned
 
 
@@ -302,7 +302,8 @@ def clean_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` partitioned by ``partition_by``
-    and read it back with the original column order."""
+    and read it back with the original column order.  Replacing is the point
+    of this writer: rerunning it leaves exactly the new rows at ``path``."""
     df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
     # The declared schema keeps partition values as written ("09" stays text).
     back = df.sparkSession.read.schema(df.schema).parquet(path)
