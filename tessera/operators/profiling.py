@@ -158,8 +158,11 @@ def pearson(a: Column, b: Column) -> tuple[Column, Column]:
     """Aggregates (pair count, Pearson r) over rows where both are present.
     r is null when fewer than two pairs or either side is constant."""
     n = F.regr_count(b, a)
-    r = F.try_divide(F.regr_sxy(b, a), F.sqrt(F.regr_sxx(b, a) * F.regr_syy(b, a)))
-    r = F.when(n >= 2, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    sxx, syy, sxy = F.regr_sxx(b, a), F.regr_syy(b, a), F.regr_sxy(b, a)
+    # Guard explicitly: 0/0 is NaN, and Spark orders NaN above every number,
+    # so clamping it would turn it into 1.
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0),
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
     return n, r
 
 
