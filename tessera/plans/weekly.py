@@ -33,12 +33,13 @@ NUMERIC_WEEKLY = ["week_no", "month_no", "year_no", "refinance"] + INDICATORS
 # Candidate model features before redundancy pruning, in order.
 CANDIDATE_FEATURES = ["week_no", "month_no", "year_no"] + INDICATORS
 
-# Features of the forecast: the month label and the ten indicators.
-MODEL_FEATURES = ["month_no"] + INDICATORS
-
-# Columns the source hard-codes as redundant.
+# Calendar labels dropped as redundant: the week number moves with the month,
+# and the year with the slow indicators.
 REDUNDANT_LABELS = ["week_no", "year_no"]
 
+# Features of the forecast: the month label and the ten indicators.
+MODEL_FEATURES = [c for c in CANDIDATE_FEATURES if c not in REDUNDANT_LABELS]
+
 
 def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct market-weeks with NaN read as null."""

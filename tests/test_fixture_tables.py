@@ -1,4 +1,5 @@
-"""Small tables of the source notebooks with their expected values."""
+"""Small made-up tables with hand-worked expected values for the repair,
+metric, join and window operators."""
 
 import math
 
