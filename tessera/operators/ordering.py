@@ -46,34 +46,59 @@ def _numeric_key(c: Column, dtype: T.DataType) -> Column:
     return c.cast("double")
 
 
-def _search(key: Column, bounds: list[float], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] for ``key``: the number of bounds <= key."""
+def _search(lead: Column, second: Column | None, cuts: list[tuple], lo: int, hi: int) -> Column:
+    """Bucket index in [lo, hi]: the number of cut points at or below the row's
+    (lead, second) key in lexicographic order.  A cut (v, None) means
+    "lead >= v"; a cut (v, s) means "lead == v and second >= s" or "lead > v"."""
     if lo == hi:
         return F.lit(lo)
     mid = (lo + hi + 1) // 2
-    return F.when(key < F.lit(bounds[mid - 1]), _search(key, bounds, lo, mid - 1)) \
-        .otherwise(_search(key, bounds, mid, hi))
+    v, sub = cuts[mid - 1]
+    below = lead < F.lit(v)
+    if sub is not None:
+        below = below | ((lead == F.lit(v)) & (second < F.lit(sub)))
+    return F.when(below, _search(lead, second, cuts, lo, mid - 1)) \
+        .otherwise(_search(lead, second, cuts, mid, hi))
 
 
 def range_bucket(df: DataFrame, order_by: list, n_buckets: int | None = None) -> Column:
-    """A bucket column, rising with the leading order key, from quantile boundaries."""
+    """A bucket column, rising with the order key, from quantile boundaries.
+
+    Boundaries come from approximate quantiles of the leading key.  A leading
+    value that spans several boundaries (a hot value holding many rows) is
+    split further by quantiles of the second key among its rows, so heavy
+    ties never gather in one bucket when a second key orders them."""
     n_buckets = n_buckets or _default_buckets(df)
-    lead = order_by[0]
-    lead_name = lead if isinstance(lead, str) else None
-    probe = df.select(col(lead).alias("__lead"))
-    dtype = probe.schema.fields[0].dataType
-    key = _numeric_key(F.col("__lead"), dtype)
-    keyed = probe.select(key.alias("__k")).where(F.col("__k").isNotNull())
     if n_buckets <= 1:
         return F.lit(0)
+    keys = [col(c) for c in order_by[:2]]
+    probe = df.select(*[k.alias(f"__o{i}") for i, k in enumerate(keys)])
+    types = [f.dataType for f in probe.schema.fields]
+    lead_num = _numeric_key(F.col("__o0"), types[0])
+    keyed = probe.select(lead_num.alias("__k")).where(F.col("__k").isNotNull())
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = keyed.stat.approxQuantile("__k", probs, 1.0 / (10 * n_buckets))
-    bounds = sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
-    if not bounds:
+    raw_bounds = [b for b in keyed.stat.approxQuantile("__k", probs, 1.0 / (10 * n_buckets))
+                  if b is not None and not math.isnan(b)]
+    if not raw_bounds:
         return F.lit(0)
-    row_key = _numeric_key(col(lead_name) if lead_name else lead, dtype)
+    counts: dict[float, int] = {}
+    for b in raw_bounds:
+        counts[b] = counts.get(b, 0) + 1
+    cuts: list[tuple] = []
+    second_num = None
+    if len(keys) > 1:
+        second_num = F.coalesce(_numeric_key(F.col("__o1"), types[1]), F.lit(float("-inf")))
+    for v in sorted(counts):
+        cuts.append((v, None))
+        if counts[v] > 1 and second_num is not None:
+            parts = counts[v] + 1
+            inner = probe.where(lead_num == F.lit(v)).select(second_num.alias("__s"))
+            subs = inner.stat.approxQuantile("__s", [i / parts for i in range(1, parts)], 1.0 / (10 * parts))
+            cuts += [(v, sb) for sb in sorted(set(x for x in subs if x is not None and not math.isnan(x)))]
+    lead_row = _numeric_key(keys[0], types[0])
+    second_row = None if len(keys) < 2 else F.coalesce(_numeric_key(keys[1], types[1]), F.lit(float("-inf")))
     # Rows with a null leading key sort first, so they go to bucket 0.
-    return F.when(row_key.isNull(), F.lit(0)).otherwise(_search(row_key, bounds, 0, len(bounds)))
+    return F.when(lead_row.isNull(), F.lit(0)).otherwise(_search(lead_row, second_row, cuts, 0, len(cuts)))
 
 
 def _bucket_offsets(bucketed: DataFrame, aggs: list[Column]) -> DataFrame:

@@ -95,3 +95,14 @@ def test_position_on_text_key(spark):
     got = with_position(df, ["w", "i"], n_buckets=4).toPandas()
     expected = sorted(rows, key=lambda r: (r[0].encode("utf-8"), r[1]))
     assert [(r.w, r.i) for r in got.sort_values("position").itertuples()] == expected
+
+
+def test_hot_leading_value_is_split_by_second_key(spark):
+    from tessera.operators.ordering import range_bucket
+    # A third of the rows share one leading value; the second key orders them.
+    rows = [(5 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    buckets = df.withColumn("bk", range_bucket(df, ["a", "b"], 8)).groupBy("bk").count().collect()
+    assert max(r["count"] for r in buckets) < 1000
+    got = with_position(df, ["a", "b"], n_buckets=8).toPandas().sort_values(["a", "b"])
+    assert list(got.position) == list(range(3000))
