@@ -26,9 +26,17 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def distinct_table(spark: SparkSession, data_dir: str, name: str, nan_as_null: bool = False) -> DataFrame:
-    """The table with re-delivered copies counted once (optionally NaN as null)."""
-    df = once_per_key(read_table(spark, data_dir, name), COPY_KEYS[name])
+def distinct_table(spark: SparkSession, data_dir: str, name: str, nan_as_null: bool = False,
+                   where=None) -> DataFrame:
+    """The table with re-delivered copies counted once (optionally NaN as null).
+
+    ``where`` filters rows before the copies are removed: copies are equal in
+    every column, so the result is the same, while the predicate reaches the
+    Parquet scan and only matching rows enter the deduplication shuffle."""
+    df = read_table(spark, data_dir, name)
+    if where is not None:
+        df = df.where(where)
+    df = once_per_key(df, COPY_KEYS[name])
     return nan_to_null(df) if nan_as_null else df
 
 

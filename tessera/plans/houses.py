@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.imputation import drop_incomplete
 from tessera.operators.regression import moments, regression_metrics, ridge_from_moments
 from tessera.plans.common import distinct_table
 
@@ -14,7 +13,12 @@ HOUSES = "house_listings"
 
 
 def priced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_incomplete(distinct_table(spark, data_dir, HOUSES, nan_as_null=True), ["area_sqft", "price_lakhs"])
+    """Distinct listings with both area and price (filtered before de-duplication)."""
+    present = None
+    for c in ("area_sqft", "price_lakhs"):
+        ok = F.col(c).isNotNull() & ~F.isnan(c)
+        present = ok if present is None else present & ok
+    return distinct_table(spark, data_dir, HOUSES, nan_as_null=True, where=present)
 
 
 def fit_price_line(spark: SparkSession, data_dir: str):
@@ -44,7 +48,8 @@ def house_price_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted prices for distinct listings without one."""
     _, _, fit = fit_price_line(spark, data_dir)
-    missing = distinct_table(spark, data_dir, HOUSES, nan_as_null=True).where(F.col("price_lakhs").isNull())
+    lacking = F.col("price_lakhs").isNull() | F.isnan("price_lakhs")
+    missing = distinct_table(spark, data_dir, HOUSES, nan_as_null=True, where=lacking)
     if missing.limit(1).count() == 0:
         raise ValueError("no listing lacks a price")
     return missing.select("listing_id", "area_sqft", "listed_on", fit.predict().alias("predicted_price_lakhs"))

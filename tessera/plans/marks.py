@@ -34,8 +34,12 @@ def students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_students(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct students with all three features and marks."""
-    return drop_incomplete(students(spark, data_dir), FEATURES + [TARGET])
+    """Distinct students with all three features and marks (filtered before
+    de-duplication, so the predicate reaches the scan)."""
+    present = None
+    for c in FEATURES + [TARGET]:
+        present = F.col(c).isNotNull() if present is None else present & F.col(c).isNotNull()
+    return distinct_table(spark, data_dir, MARKS, where=present)
 
 
 def split_marks_train_test(spark: SparkSession, data_dir: str, test_size=0.2, seed: int = 30) -> DataFrame:
@@ -354,7 +358,7 @@ def score_new_students(spark: SparkSession, data_dir: str, unit_path: str | None
         unit_path = os.path.join(output_folder(spark, "score_new_students"), "marks_unit")
         fit_marks_unit(complete_students(spark, data_dir)).write().save(unit_path)
     unit = PipelineModel.load(unit_path)
-    pending = students(spark, data_dir).where(F.col(TARGET).isNull()).select(KEY, *FEATURES)
+    pending = distinct_table(spark, data_dir, MARKS, where=F.col(TARGET).isNull()).select(KEY, *FEATURES)
     return score_unit(unit, pending, "predicted_marks").select(KEY, *FEATURES, "predicted_marks")
 
 

@@ -163,7 +163,8 @@ def offers_at_max_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offers_top_coverage_page(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The n offers with the largest sum assured, ranked, ties by offer_id."""
-    df = offers(spark, data_dir, nan_as_null=True).where(F.col("offer_coverage_amount").isNotNull())
+    present = F.col("offer_coverage_amount").isNotNull() & ~F.isnan("offer_coverage_amount")
+    df = distinct_table(spark, data_dir, OFFERS, nan_as_null=True, where=present)
     page = top_n(df, [F.col("offer_coverage_amount").desc(), F.col("offer_id").asc()], n)
     return page.select("rank", "offer_id", "partner_id", "offer_coverage_amount", "offer_premium_amount")
 

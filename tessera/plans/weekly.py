@@ -41,9 +41,14 @@ REDUNDANT_LABELS = ["week_no", "year_no"]
 MODEL_FEATURES = [c for c in CANDIDATE_FEATURES if c not in REDUNDANT_LABELS]
 
 
-def weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct market-weeks with NaN read as null."""
-    return distinct_table(spark, data_dir, WEEKLY, nan_as_null=True)
+def weekly(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """Distinct market-weeks with NaN read as null (rows filtered by ``where`` first)."""
+    return distinct_table(spark, data_dir, WEEKLY, nan_as_null=True, where=where)
+
+
+def has_refinance():
+    """Rows with a refinance figure (NaN counts as missing)."""
+    return F.col("refinance").isNotNull() & ~F.isnan("refinance")
 
 
 def _fill(spark, data_dir, method) -> DataFrame:
@@ -120,7 +125,7 @@ def refinance_summary_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refinance_top_bottom(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n highest and n lowest refinance weeks, ties by earlier week then market."""
-    df = weekly(spark, data_dir).where(F.col("refinance").isNotNull()).select(*KEY, "refinance")
+    df = weekly(spark, data_dir, has_refinance()).select(*KEY, "refinance")
     return extremes(df, "refinance", ["week_date", "market_id"], n) \
         .select("side", "rank", "market_id", "week_date", "refinance")
 
@@ -132,7 +137,7 @@ def refinance_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refinance_formatted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refinance weeks sorted by value (largest first), shown to two decimals."""
-    df = weekly(spark, data_dir).where(F.col("refinance").isNotNull()).select(*KEY, "refinance")
+    df = weekly(spark, data_dir, has_refinance()).select(*KEY, "refinance")
     # Descending value order is ascending order of the negated value.
     ranked = with_position(df.withColumn("__neg", -F.col("refinance")), ["__neg", "week_date", "market_id"])
     return ranked.select("position", *KEY, fixed2("refinance").alias("refinance_text"))
