@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, pieces, simhash, token_files
+from tessera.llm import (decontamination, html_extraction, interpolated_lm, language_id, license_scan, pieces, simhash,
+                         token_files, vector_search)
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -58,3 +59,28 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pieces.decode(pieces.encode(docs, model).drop("text"), model)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector_search.integer_vector("embedding"))
+    return vector_search.top_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from the documents outside fold 1."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = interpolated_lm.score_texts(docs, fold("doc_id") != 1)
+    return scored.select("doc_id", F.coalesce(fold("doc_id") == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article text of every web page."""
+    return read_table(spark, data_dir, "pages").select("page_id", "url", html_extraction.main_text("html").alias("text")) \
+        .withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in every document, with their coverage and place."""
+    return license_scan.license_notices(read_table(spark, data_dir, "documents"))
