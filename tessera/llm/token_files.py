@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,9 @@ from tessera.llm.words import word_keys
 BLOCK_TOKENS = 1 << 20
 # Bytes of documents in a partition: what one task orders and encodes.
 PART_BYTES = 24 << 20
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a worker remembers; then it starts afresh.
+REMEMBERED_WORDS = 500_000
+LEARNED_WORDS = 2048
 _PROBE = "It's  A\n\nbc-12 é's\t. x"
 
 
@@ -57,16 +60,30 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in one array, and the number of ids of each.
+
+        Words of letters are encoded as one text, whose word numbers tell them apart."""
+        if all(map(str.isalpha, words)):
+            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+            if len(sizes) == len(words) and sizes.all():
+                return np.array(found.ids, np.uint32), sizes
+        each = self._ids(words)
+        return np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(ids) for ids in each], np.int64)
+
     def _learn(self, keys: list[int], words: list[str]) -> None:
-        for key, ids in zip(keys, self._ids(words)):
-            n = len(self.place)
-            if n == len(self.begin):
-                self.begin, self.size = np.resize(self.begin, 2 * n), np.resize(self.size, 2 * n)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.resize(self.ids, 2 * len(self.ids))
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.place[key], self.begin[n], self.size[n] = n, self.used, len(ids)
-            self.used += len(ids)
+        ids, sizes = self._word_ids(words)
+        n, used = len(self.place), self.used
+        while n + len(keys) > len(self.begin):
+            self.begin, self.size = np.resize(self.begin, 2 * len(self.begin)), np.resize(self.size, 2 * len(self.size))
+        while used + len(ids) > len(self.ids):
+            self.ids = np.resize(self.ids, 2 * len(self.ids))
+        self.ids[used:used + len(ids)] = ids
+        self.begin[n:n + len(keys)] = used + np.cumsum(sizes) - sizes
+        self.size[n:n + len(keys)] = sizes
+        self.place.update(zip(keys, range(n, n + len(keys))))
+        self.used += len(ids)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids of some rows in one array, number of ids of each of them)."""
@@ -91,7 +108,9 @@ class WordEncoder:
                     if row not in source:
                         source[row] = part[row].encode()
                     spelled.append(source[row][words.start[at]:words.end[at]].decode())
-                self._learn([int(keys[i]) for i in new], spelled)
+                unknown = sorted(zip(keys[new].tolist(), spelled), key=lambda pair: pair[1].isalpha())
+                for at in range(0, len(new), LEARNED_WORDS):
+                    self._learn(*map(list, zip(*unknown[at:at + LEARNED_WORDS])))
                 places = [self.place[k] for k in keys.tolist()]
             place = np.array(places, np.int64)[which] if len(keys) else np.zeros(0, np.int64)
             size = self.size[place]
