@@ -23,6 +23,8 @@ from tessera.llm.storage import saved
 # centres instead of pairs; both ways find the same components.
 PAIRED_GROUP = 16
 HASH_SEED = 42
+# Fingerprints that one task turns into variants, 64 of each.
+PRINTS_PER_TASK = 50_000
 BATCH = 1 << 16
 
 
@@ -96,7 +98,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .select("fp", "bit", F.col("fp").bitwiseAND(F.col("mask").cast("bigint")).alias("rest"))
     shared = saved(variants.groupBy("bit", "rest").agg(F.count("*").alias("n"), F.min("fp").alias("node"),
                                                        F.max("fp").alias("other")).where("n > 1"), "variants")
-    members = saved(variants.join(shared.where("n > 2").select("bit", "rest", "n"), ["bit", "rest"]), "members")
+    # Written apart, this part's true size tells Spark how to join it.
+    crowds = saved(shared.where("n > 2").select("bit", "rest", "n"), "crowds")
+    members = saved(variants.join(crowds, ["bit", "rest"]), "members")
     small = members.where(F.col("n") <= PAIRED_GROUP)
     pairs = small.select("bit", "rest", F.col("fp").alias("node")) \
         .join(small.select("bit", "rest", F.col("fp").alias("other")), ["bit", "rest"]).where("node > other")
@@ -121,7 +125,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hashed = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("fp")),
                    "fingerprints")
     prints = hashed.groupBy("fp").agg(F.min("id").alias("first_id"))
-    roots = connected_components(fingerprint_links(prints.select("fp"), max_distance))
+    parts = max(docs.sparkSession.sparkContext.defaultParallelism, prints.count() // PRINTS_PER_TASK)
+    roots = connected_components(fingerprint_links(prints.select("fp").repartition(parts), max_distance))
     grouped = saved(prints.join(roots, prints["fp"] == roots["node"], "left")
                     .select("fp", "first_id", F.coalesce("root", "fp").alias("group")), "groups")
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
