@@ -72,40 +72,46 @@ def _slices(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
 
 
 def _ask(order: int, buckets: int):
-    """Distinct n-grams of a block, with their counts in training and in deleted documents."""
+    """Distinct n-grams of a block, with their counts in its training documents."""
     def run(key: tuple, block: pa.Table) -> pa.Table:
         tokens = tokens_of(block["body"], order)
-        train, deleted = (block[c].to_numpy().astype(np.float64)[tokens.row] for c in ("train", "deleted"))
+        train = block["train"].to_numpy().astype(np.float64)[tokens.row]
         out = []
         for level, keys in enumerate(tokens.levels):
             distinct, which = np.unique(keys, return_inverse=True)
-            counts = [np.bincount(which, w, len(distinct)).astype(np.uint32) for w in (train, deleted)]
-            out += [(bucket, level, key[0].as_py(), distinct[part].tobytes(), *(c[part].tobytes() for c in counts))
+            counts = np.bincount(which, train, len(distinct)).astype(np.uint32)
+            out += [(bucket, level, key[0].as_py(), distinct[part].tobytes(), counts[part].tobytes())
                     for bucket, part in _slices(distinct, buckets)]
-        names = ["bucket", "level", "block", "keys", "train", "deleted"]
-        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out) if out else [[]] * 6, kinds)], names=names)
+        names = ["bucket", "level", "block", "keys", "train"]
+        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     return run
 
 
 def _answer(key: tuple, asked: pa.Table) -> pa.Table:
-    """Corpus-wide counts for every n-gram that the blocks asked for, in their order."""
+    """Corpus-wide counts for every n-gram that the blocks asked for, in their order.
+
+    Blocks below zero are also told how many of them are deleted, which is what
+    all such blocks count."""
     read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in asked[name]]
     keys = read("keys", np.uint64)
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = [np.bincount(which, np.concatenate(read(c, np.uint32)), len(distinct)).astype(np.int64) for c in ("train", "deleted")]
+    apart = asked["block"].to_numpy() < 0
+    counts = np.concatenate(read("train", np.uint32)).astype(np.float64)
+    train = np.bincount(which, counts, len(distinct)).astype(np.int64)
+    deleted = np.bincount(which, counts * np.repeat(apart, [len(k) for k in keys]), len(distinct)).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
     parts = [which[end - len(k):end] for k, end in zip(keys, ends)]
     n = len(keys)
     # The bucket's share of the corpus totals goes with its first row.
     alone = np.zeros((2, n), np.int64)
-    alone[:, 0] = (totals[0] > 0).sum(), totals[0].sum()
-    return pa.table([asked["block"], asked["level"], asked["bucket"], *(pa.array([t[p].tobytes() for p in parts]) for t in totals),
-                     pa.array(alone[0]), pa.array(alone[1])], names=["block", "level", "bucket", "train", "deleted", "types", "tokens"])
+    alone[:, 0] = (train > 0).sum(), train.sum()
+    return pa.table([asked["block"], asked["level"], asked["bucket"], pa.array([train[p].tobytes() for p in parts]),
+                     pa.array([deleted[p].tobytes() if own else None for p, own in zip(parts, apart)], pa.binary()), pa.array(alone[0]), pa.array(alone[1])], names=["block", "level", "bucket", "train", "deleted", "types", "tokens"])
 
 
-_ASKED = "bucket int, level int, block int, keys binary, train binary, deleted binary"
+_ASKED = "bucket int, level int, block int, keys binary, train binary"
 _ANSWERED = "block int, level int, bucket int, train binary, deleted binary, types bigint, tokens bigint"
 
 
@@ -115,17 +121,15 @@ class Corpus(NamedTuple):
     documents: int
 
 
-def _token_counts(tokens: Tokens, answers: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Training and deleted counts of the n-gram ending at each token, by level."""
+def _token_counts(tokens: Tokens, answers: pa.Table, name: str) -> list[np.ndarray]:
+    """``train`` or ``deleted`` counts of the n-gram ending at each token, by level."""
     order = np.lexsort((answers["bucket"].to_numpy(), answers["level"].to_numpy()))
     level = answers["level"].to_numpy()[order]
-    train, deleted = [], []
+    found = []
     for n, keys in enumerate(tokens.levels):
-        which = np.unique(keys, return_inverse=True)[1]
-        for name, into in (("train", train), ("deleted", deleted)):
-            parts = [np.frombuffer(answers[name][int(i)].as_buffer(), np.int64) for i in order[level == n]]
-            into.append(np.concatenate(parts)[which])
-    return train, deleted
+        parts = [np.frombuffer(answers[name][int(i)].as_buffer(), np.int64) for i in order[level == n]]
+        found.append(np.concatenate(parts)[np.unique(keys, return_inverse=True)[1]])
+    return found
 
 
 def estimates(counts: list[np.ndarray], first: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
@@ -161,7 +165,7 @@ def learn_weights(bucket: np.ndarray, shares: np.ndarray, count: np.ndarray) ->
 def _statistics(order: int, corpus: Corpus):
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = tokens_of(docs["body"], order)
-        train, deleted = _token_counts(tokens, answers)
+        train, deleted = (_token_counts(tokens, answers, name) for name in ("train", "deleted"))
         bucket, shares = estimates([t - d for t, d in zip(train, deleted)], tokens.first, corpus)
         steps = np.where(shares > 0, np.rint(np.log(np.maximum(shares, 1e-300)) * STEPS), 1).astype(np.int32)
         rows, n = np.unique(np.column_stack([bucket, steps]), axis=0, return_counts=True)
@@ -176,7 +180,7 @@ def _score(order: int, corpus: Corpus, weights: np.ndarray):
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
         tokens = tokens_of(docs["body"], order)
-        counts, _ = _token_counts(tokens, answers)
+        counts = _token_counts(tokens, answers, "train")
         bucket, shares = estimates(counts, tokens.first, corpus)
         base = np.log10((counts[0] + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1)))
         score = np.log10((weights[bucket] * shares).sum(axis=1))
@@ -204,7 +208,7 @@ def score_texts(docs: DataFrame, is_training, id_column: str = "doc_id", text_co
     dealt = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"),
                         F.coalesce(is_training, F.lit(False)).alias("train")).withColumn("deleted", deleted) \
         .withColumn("block", F.when(F.col("deleted"), -1 - place).otherwise(place).cast("int"))
-    asked = dealt.groupBy("block").applyInArrow(_ask(order, blocks), _ASKED)
+    asked = dealt.select("body", "train", "block").groupBy("block").applyInArrow(_ask(order, blocks), _ASKED)
     answers = saved(asked.groupBy("bucket", "level").applyInArrow(_answer, _ANSWERED), "ngram-counts")
     totals = answers.where("level = 0").agg(F.sum("tokens"), F.sum("types")).first()
     corpus = Corpus(totals[0] or 0, totals[1] or 0, size[1] or 0)
@@ -213,7 +217,7 @@ def score_texts(docs: DataFrame, is_training, id_column: str = "doc_id", text_co
         .applyInArrow(_statistics(order, corpus), "bucket int, shares array<int>, n bigint") \
         .groupBy("bucket", "shares").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(*_unpacked(learned, order))
-    scored = dealt.select("id", "body", "block").groupBy("block").cogroup(answers.groupBy("block")) \
+    scored = dealt.select("id", "body", "block").groupBy("block").cogroup(answers.drop("deleted").groupBy("block")) \
         .applyInArrow(_score(order, corpus, weights), f"id {docs.schema[id_column].dataType.simpleString()}, "
                       "n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(corpus.tokens).cast("bigint").alias("train_tokens"),
