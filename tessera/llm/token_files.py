@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,24 @@ BLOCK_TOKENS = 1 << 20
 # Bytes of documents in a partition: what one task orders and encodes.
 PART_BYTES = 24 << 20
 # Words whose ids a worker remembers; then it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_500_000
 LEARNED_WORDS = 2048
 _PROBE = "It's  A\n\nbc-12 é's\t. x"
 
 
+def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of words with a space after each, and where each one stops."""
+    length = end - start + 1
+    stops = np.cumsum(length)
+    place = np.arange(stops[-1]) + np.repeat(start - (stops - length), length)
+    spelled = data[np.minimum(place, len(data) - 1)]
+    spelled[stops - 1] = ord(" ")
+    return spelled, stops
+
+
+_LETTER = np.array([chr(c).isalpha() or c > 127 for c in range(256)])
+
+
 class WordEncoder:
     """Token ids of texts, remembering the ids of words.
 
@@ -49,74 +63,79 @@ class WordEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.by_word = whole == [i for e in self._ids(_PROBE.split()) for i in e]
+        self.by_word = whole == [i for ids in self._ids(_PROBE.split()) for i in ids]
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
+        """Known words: sorted keys, and where each one's ids lie in ``ids``."""
+        self.keys, self.begin, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.begin, self.size = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``words`` in one array, and the number of ids of each.
+    def _word_ids(self, text: str, letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words of ``text``, which single spaces part, and the number of ids of each.
 
         Words of letters are encoded as one text, whose word numbers tell them apart."""
-        if all(map(str.isalpha, words)):
-            found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-            if len(sizes) == len(words) and sizes.all():
+        count = text.count(" ") + 1
+        if letters:
+            found = self.tokenizer.encode(text, add_special_tokens=False)
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=count)
+            if len(sizes) == count and sizes.all():
                 return np.array(found.ids, np.uint32), sizes
-        each = self._ids(words)
+        each = self._ids(text.split(" "))
         return np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(ids) for ids in each], np.int64)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
-        ids, sizes = self._word_ids(words)
-        n, used = len(self.place), self.used
-        while n + len(keys) > len(self.begin):
-            self.begin, self.size = np.resize(self.begin, 2 * len(self.begin)), np.resize(self.size, 2 * len(self.size))
-        while used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.ids[used:used + len(ids)] = ids
-        self.begin[n:n + len(keys)] = used + np.cumsum(sizes) - sizes
-        self.size[n:n + len(keys)] = sizes
-        self.place.update(zip(keys, range(n, n + len(keys))))
-        self.used += len(ids)
+    def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
+        """Encode the words at ``start`` to ``end`` of ``data`` and remember them by their sorted ``keys``."""
+        begin, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int32)
+        spelled, stops = _joined(data, start, end)
+        spelled[stops - 1] = ord("a")
+        letters = np.logical_and.reduceat(_LETTER[spelled], np.append(0, stops[:-1]))
+        order = np.argsort(~letters, kind="stable")
+        spelled, stops = _joined(data, start[order], end[order])
+        bounds = np.append(0, stops)
+        plain = int(letters.sum())
+        for first, last in ((0, plain), (plain, len(keys))):
+            for at in range(first, last, LEARNED_WORDS):
+                to = min(at + LEARNED_WORDS, last)
+                ids, sizes = self._word_ids(spelled[bounds[at]:bounds[to] - 1].tobytes().decode(), last == plain)
+                while self.used + len(ids) > len(self.ids):
+                    self.ids = np.resize(self.ids, 2 * len(self.ids))
+                self.ids[self.used:self.used + len(ids)] = ids
+                begin[order[at:to]], size[order[at:to]] = self.used + np.cumsum(sizes) - sizes, sizes
+                self.used += len(ids)
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.begin, self.size = (np.insert(old, place, new) for old, new in
+                                            ((self.keys, keys), (self.begin, begin), (self.size, size)))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids of some rows in one array, number of ids of each of them)."""
         if not self.by_word:
             for first in range(0, len(texts), 64):
                 found = self._ids([t or "" for t in texts.slice(first, 64).to_pylist()])
-                yield first, np.fromiter((i for ids in found for i in ids), np.uint32), np.array([len(i) for i in found], np.int64)
+                yield first, np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(i) for i in found], np.int64)
             return
-        for words in word_keys(texts, fold_case=False):
-            rows = words.last_row - words.first_row
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+        for words in word_keys(texts, fold_case=False, chunk_bytes=1 << 19):
             keys, example, which = np.unique(words.key, return_index=True, return_inverse=True)
-            if len(self.place) > REMEMBERED_WORDS:
+            if len(self.keys) > REMEMBERED_WORDS:
                 self._forget()
-            places = [self.place.get(k, -1) for k in keys.tolist()]
-            if new := [i for i, p in enumerate(places) if p < 0]:
-                part = texts.slice(words.first_row, rows).to_pylist()
-                source = {}
-                spelled = []
-                for i in new:
-                    at = example[i]
-                    row = int(words.row[at])
-                    if row not in source:
-                        source[row] = part[row].encode()
-                    spelled.append(source[row][words.start[at]:words.end[at]].decode())
-                unknown = sorted(zip(keys[new].tolist(), spelled), key=lambda pair: pair[1].isalpha())
-                for at in range(0, len(new), LEARNED_WORDS):
-                    self._learn(*map(list, zip(*unknown[at:at + LEARNED_WORDS])))
-                places = [self.place[k] for k in keys.tolist()]
-            place = np.array(places, np.int64)[which] if len(keys) else np.zeros(0, np.int64)
-            size = self.size[place]
+            near = np.searchsorted(self.keys, keys)
+            new = np.append(self.keys, np.uint64(0))[near] != keys if len(self.keys) else np.ones(len(keys), bool)
+            new |= near == len(self.keys)
+            if new.any():
+                at = example[new]
+                row = offsets[words.first_row + words.row[at]]
+                self._learn(keys[new], data, row + words.start[at], row + words.end[at])
+            place = np.searchsorted(self.keys, keys)[which]
+            size = self.size[place].astype(np.int64)
             shift = self.begin[place] - (np.cumsum(size) - size)
             ids = self.ids[np.arange(int(size.sum())) + np.repeat(shift, size)]
-            yield words.first_row, ids, np.bincount(words.row, size, rows).astype(np.int64)
+            yield words.first_row, ids, np.bincount(words.row, size, words.last_row - words.first_row).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
