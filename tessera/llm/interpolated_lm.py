@@ -157,7 +157,7 @@ def learn_weights(bucket: np.ndarray, shares: np.ndarray, count: np.ndarray) ->
         parts *= (count / parts.sum(axis=1))[:, None]
         total = np.stack([np.bincount(bucket, parts[:, i], 65) for i in range(levels)], axis=1)
         # A small constant keeps every word possible where a bucket has little to learn from.
-        total += 0.01 * (weights > 0)
+        total = total + 0.01 * (weights > 0)
         weights = total / total.sum(axis=1, keepdims=True)
     return weights
 

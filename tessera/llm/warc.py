@@ -100,7 +100,7 @@ def payload_text(response: Response) -> str | None:
         text = data.decode("utf-8", "replace")
     if not re.match(r"text/html|application/xhtml", kind):
         return text
-    return "\n".join(b.text for b in leaf_blocks(text) if not any(tag == "head" for tag, _ in b.path))
+    return "\n".join(b.text for b in leaf_blocks(text) if not any(tag in ("head", "title") for tag, _ in b.path))
 
 
 def digest(data: bytes) -> str:
