@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_double, quoted
 
-# A vocabulary larger than this is refused by the one-hot encoder: the output
-# grows by one column (or long-form row) per category for every input row.
-MAX_ONE_HOT_CATEGORIES = 1000
-
 
 def label_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     """Code table (column_name, value, code): distinct non-null values of each
@@ -42,13 +38,14 @@ def label_encode(df: DataFrame, columns: list[str], prefix: str = "le_") -> Data
     return out
 
 
-def categories(df: DataFrame, column: str, limit: int = MAX_ONE_HOT_CATEGORIES) -> list[str]:
-    """Sorted distinct non-null values of ``column``; refuses more than ``limit``."""
-    vals = df.where(quoted(column).isNotNull()).select(quoted(column).cast("string").alias("v")) \
-        .distinct().orderBy("v").limit(limit + 1).collect()
-    if len(vals) > limit:
-        raise ValueError(f"{column} has more than {limit} categories")
-    return [r["v"] for r in vals]
+def category_table(df: DataFrame, column: str) -> DataFrame:
+    """The distinct non-null values ``v`` of ``column`` as text."""
+    return df.where(quoted(column).isNotNull()).select(quoted(column).cast("string").alias("v")).distinct()
+
+
+def categories(df: DataFrame, column: str) -> list[str]:
+    """Sorted distinct non-null values of ``column``, for encodings with a column per value."""
+    return [r["v"] for r in category_table(df, column).orderBy("v").collect()]
 
 
 def one_hot(df: DataFrame, column: str, cats: list[str] | None = None) -> DataFrame:
@@ -59,13 +56,15 @@ def one_hot(df: DataFrame, column: str, cats: list[str] | None = None) -> DataFr
                            for v in cats})
 
 
-def one_hot_long(df: DataFrame, key: str, column: str, cats: list[str] | None = None) -> DataFrame:
-    """One-hot indicators in long form: (key, column_name, indicator)."""
-    cats = categories(df, column) if cats is None else cats
-    entries = F.array(*[F.struct(F.lit(f"{column}_{v}").alias("column_name"),
-                                 F.coalesce((quoted(column) == F.lit(v)).cast("int"), F.lit(0))
-                                 .alias("indicator")) for v in cats])
-    return df.select(quoted(key), F.explode(entries).alias("e")).select(key, "e.column_name", "e.indicator")
+def one_hot_long(df: DataFrame, key: str, column: str) -> DataFrame:
+    """One-hot indicators in long form: (key, column_name, indicator).
+
+    The result has a row for every row and category, so it is their product
+    with the category table, however many categories there are."""
+    values = df.select(quoted(key), quoted(column).cast("string").alias("__own"))
+    return values.crossJoin(category_table(df, column)).select(
+        quoted(key), F.concat(F.lit(f"{column}_"), "v").alias("column_name"),
+        F.coalesce((F.col("__own") == F.col("v")).cast("int"), F.lit(0)).alias("indicator"))
 
 
 def scaling_stats(df: DataFrame, columns: list[str]) -> dict:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import clean_double, col, quoted
+from tessera.functions.columns import NUMERIC_TYPES, clean_double, col, quoted
 
 
 def fill_constant(df: DataFrame, values: dict) -> DataFrame:
@@ -43,14 +43,17 @@ def fill_median(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def column_modes(df: DataFrame, columns: list[str]) -> dict:
-    """Most frequent non-null value per column, smallest on ties.
+    """Most frequent non-null value per column, smallest on ties (numbers by value).
 
     Counted per (column, value) with a partial aggregate, then reduced with
     ``min_by`` over (-count, value), so no task sees a whole column."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("k"), quoted(c).cast("string").alias("v")) for c in columns])
+    def number(c: str):
+        return quoted(c).cast("double") if isinstance(df.schema[c].dataType, NUMERIC_TYPES) else F.lit(None).cast("double")
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), quoted(c).cast("string").alias("v"), number(c).alias("x")) for c in columns])
     counts = df.select(F.explode(pairs).alias("p")).where(F.col("p.v").isNotNull()) \
-        .groupBy("p.k", "p.v").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("k").agg(F.min_by("v", F.struct(-F.col("n"), F.col("v"))).alias("mode"))
+        .groupBy("p.k", "p.v", "p.x").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("k").agg(F.min_by("v", F.struct(-F.col("n"), F.col("x"), F.col("v"))).alias("mode"))
     found = {r["k"]: r["mode"] for r in best.collect()}
     return {c: found.get(c) for c in columns}
 

@@ -191,7 +191,8 @@ def correlation_long(df: DataFrame, columns: list[str]) -> DataFrame:
 def correlated_pairs(df: DataFrame, columns: list[str], threshold: float = 0.9,
                      given: list[str] | None = None) -> DataFrame:
     """Pairs (a before b) with |r| above ``threshold``; the later column is
-    marked to drop.  With ``given``, those columns are the ones to drop."""
+    marked to drop.  A list ``given`` replaces the threshold: all pairs that hold
+    one of its columns, which is the one to drop (the later one if both are)."""
     long = correlation_long(df, columns)
     order = {c: i for i, c in enumerate(columns)}
     pos_a = F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(order[c]))]),
@@ -199,9 +200,12 @@ def correlated_pairs(df: DataFrame, columns: list[str], threshold: float = 0.9,
     pos_b = F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(order[c]))]),
                          F.col("column_b"))
     pairs = long.where(pos_a < pos_b)
+    dropped = F.col("column_b")
     if given is not None:
-        chosen = pairs.where(F.col("column_b").isin(list(given)) & (F.abs("r") > threshold))
+        listed_a, listed_b = (F.col(c).isin(list(given)) for c in ("column_a", "column_b"))
+        chosen = pairs.where(listed_a | listed_b)
+        dropped = F.when(listed_b, dropped).otherwise(F.col("column_a"))
     else:
         chosen = pairs.where(F.abs("r") > threshold)
     return chosen.select(F.col("column_a").alias("feature_a"), F.col("column_b").alias("feature_b"),
-                         "r", F.col("column_b").alias("dropped"))
+                         "r", dropped.alias("dropped"))

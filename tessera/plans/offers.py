@@ -219,6 +219,22 @@ def offers_with_partner(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("offer_id", "partner_id", "partner_marker", "partner_name", "channel", "region")
 
 
+def offers_issue_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issued share and premium sums per partner channel and two-digit quote year.
+
+    Offers are first summed per partner and year, so only those sums meet the
+    master table.  Offers of unknown partners are left out."""
+    issued = (F.col("offer_stat_desc") == "Issued").cast("int")
+    sums = offers(spark, data_dir).groupBy("partner_id", F.date_format("quote_generated_at", "yy").alias("quote_year")).agg(
+        F.count(F.lit(1)).alias("n_offers"), F.sum(F.coalesce(issued, F.lit(0))).alias("n_issued"),
+        *[F.sum(clean_double(c)).alias(c) for c in ("offered_nap", "issued_nap")])
+    joined = sums.join(partners(spark, data_dir).select("partner_id", "channel"), "partner_id")
+    return joined.groupBy("channel", "quote_year").agg(F.sum("n_offers").alias("n_offers"), F.sum("n_issued").alias("n_issued"),
+                                                       *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_sum") for c in ("offered_nap", "issued_nap")]) \
+        .select("channel", "quote_year", "n_offers", "n_issued", (F.col("n_issued") / F.col("n_offers")).alias("issued_share"),
+                "offered_nap_sum", "issued_nap_sum")
+
+
 def offers_left_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer with its partner's data where known, flagging unknown partners."""
     df = offers(spark, data_dir).select("offer_id", "partner_id")

@@ -3,14 +3,18 @@ metric, join and window operators."""
 
 import math
 
+from tessera.operators.features import one_hot_long
 from tessera.operators.imputation import fill_constant, fill_mean, fill_median, fill_min_of, fill_mode
 from tessera.operators.ordering import ordered_fill
+from tessera.operators.profiling import correlated_pairs
 from tessera.operators.regression import regression_metrics
 from tessera.operators.relational import concat_rows, extremes, join_with_suffixes, rows_at_max, top_n
+from tessera.plans.report import report_page
 
 
 def _holes(spark):
-    rows = [(0, 11.0, None), (1, 22.0, 20.0), (2, None, 30.0), (3, 44.0, None), (4, 55.0, 50.0), (5, 66.0, 60.0)]
+    """Readings of two gauges with gaps."""
+    rows = [(0, 7.0, None), (1, 3.0, 8.0), (2, None, 2.0), (3, 13.0, None), (4, 9.0, 6.0), (5, 8.0, 4.0)]
     return spark.createDataFrame(rows, "id long, A double, B double")
 
 
@@ -21,31 +25,30 @@ def _cells(df):
 
 def test_fill_statistics(spark):
     h = _holes(spark)
-    assert _cells(fill_mean(h, ["A", "B"])) == (39.6, 40.0, 40.0)
-    assert _cells(fill_median(h, ["A", "B"])) == (44.0, 40.0, 40.0)
-    assert _cells(fill_mode(h, ["A", "B"])) == (11.0, 20.0, 20.0)
-    assert _cells(fill_min_of(h, ["A", "B"], "A")) == (11.0, 11.0, 11.0)
-    assert _cells(fill_constant(h, {"A": 0.0, "B": 1.0})) == (0.0, 1.0, 1.0)
+    assert _cells(fill_mean(h, ["A", "B"])) == (8.0, 5.0, 5.0)
+    assert _cells(fill_median(h, ["A", "B"])) == (8.0, 5.0, 5.0)
+    assert _cells(fill_mode(h, ["A", "B"])) == (3.0, 2.0, 2.0)
+    assert _cells(fill_min_of(h, ["A", "B"], "A")) == (3.0, 3.0, 3.0)
+    assert _cells(fill_constant(h, {"A": -1.0, "B": 0.5})) == (-1.0, 0.5, 0.5)
 
 
 def test_ordered_fills(spark):
     h = _holes(spark)
     f = _cells(ordered_fill(h, ["id"], ["A", "B"], "forward"))
-    assert f[0] == 22.0 and math.isnan(f[1]) and f[2] == 30.0
-    b = _cells(ordered_fill(h, ["id"], ["A", "B"], "backward"))
-    assert b == (44.0, 20.0, 50.0)
+    assert f[0] == 3.0 and math.isnan(f[1]) and f[2] == 2.0
+    assert _cells(ordered_fill(h, ["id"], ["A", "B"], "backward")) == (13.0, 8.0, 6.0)
     lin = _cells(ordered_fill(h, ["id"], ["A", "B"], "linear"))
-    assert lin[0] == 33.0 and math.isnan(lin[1]) and lin[2] == 40.0
+    assert lin[0] == 8.0 and math.isnan(lin[1]) and lin[2] == 4.0
 
 
 def test_scored_metrics(spark):
-    df = spark.createDataFrame([(68.0, 71.0), (80.0, 79.75), (58.0, 53.25), (63.0, 61.75)], "actual double, predicted double")
+    df = spark.createDataFrame([(10.0, 12.0), (20.0, 19.0), (40.0, 44.0), (50.0, 47.0)], "actual double, predicted double")
     m = regression_metrics(df, "actual", "predicted").first()
-    assert math.isclose(m["mae"], 2.3125)
-    assert math.isclose(m["mse"], 8.296875)
-    assert math.isclose(m["rmse"], 2.880430, rel_tol=1e-6)
-    assert math.isclose(m["mape"], 0.037245, rel_tol=1e-4)
-    assert math.isclose(m["r2"], 0.875586, rel_tol=1e-5)
+    assert math.isclose(m["mae"], 2.5)
+    assert math.isclose(m["mse"], 7.5)
+    assert math.isclose(m["rmse"], 7.5 ** 0.5)
+    assert math.isclose(m["mape"], (0.2 + 0.05 + 0.1 + 0.06) / 4)
+    assert math.isclose(m["r2"], 1 - 30 / 1000)
 
 
 def test_constant_target_r2(spark):
@@ -56,36 +59,44 @@ def test_constant_target_r2(spark):
 
 
 def test_joins_and_pages(spark):
-    a = spark.createDataFrame([("cus1", "prod1", 100), ("cus2", "prod2", 200), ("cus5", "prod3", 300)],
-                              "customer string, product string, price long")
-    b = spark.createDataFrame([("cus1", "prod1", 300), ("cus3", "prod2", 500), ("cus4", "prod3", 600)],
-                              "customer string, product string, price long")
-    assert join_with_suffixes(a, b, ["customer"]).count() == 1
-    on_product = join_with_suffixes(a, b, ["product"])
-    assert on_product.count() == 3 and {"customer_x", "customer_y", "price_x"} <= set(on_product.columns)
-    assert join_with_suffixes(a, b, ["customer"], "left").count() == 3
-    assert [r.customer for r in rows_at_max(b, "price").collect()] == ["cus4"]
-    cheap = top_n(b, ["price"], 2).orderBy("rank").collect()
-    assert [r.customer for r in cheap] == ["cus1", "cus3"]
-    ends = extremes(b, "price", ["customer"], 1).collect()
-    assert {(r.side, r.customer) for r in ends} == {("top", "cus4"), ("bottom", "cus1")}
-
-
-def test_concat_renumbers(spark):
-    a = spark.createDataFrame([("ram", 11), ("raj", 12), ("rani", 11), ("rahul", 12)], "name string, age long")
-    b = spark.createDataFrame([(13, "shyam"), (14, "sita"), (15, "gita"), (16, "laxman")], "age long, name string")
-    out = concat_rows([a, b.drop("age")], ["name"]).toPandas().sort_values("position")
-    assert list(out.position) == list(range(8))
-    assert out.age.isna().sum() == 4
-    assert list(out.source) == [0] * 4 + [1] * 4
-
-
-def test_rolling_and_expanding_on_evens(spark):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([2, 4, 6, 8, 10, 12])], "id long, v double")
-    w = Window.partitionBy(F.lit(0)).orderBy("id")
-    out = df.select("id", F.when(F.count("v").over(w.rowsBetween(-2, 0)) == 3, F.avg("v").over(w.rowsBetween(-2, 0))).alias("r"),
-                    F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("e")).toPandas()
-    assert list(out.r.fillna(-1)) == [-1, -1, 4, 6, 8, 10]
-    assert list(out.e) == [2, 6, 12, 20, 30, 42]
+    boats = spark.createDataFrame([("Heron", "north", 12), ("Gull", "south", 7), ("Tern", "west", 30)], "boat string, pier string, crates long")
+    visits = spark.createDataFrame([("Heron", "north", 5), ("Plover", "south", 21), ("Stilt", "west", 18), ("Knot", "south", 21)],
+                                   "boat string, pier string, crates long")
+    assert join_with_suffixes(boats, visits, ["boat"]).count() == 1
+    by_pier = join_with_suffixes(boats, visits, ["pier"])
+    assert by_pier.count() == 4 and {"boat_x", "boat_y", "crates_x"} <= set(by_pier.columns)
+    assert join_with_suffixes(boats, visits, ["boat"], "left").count() == 3
+    assert sorted(r.boat for r in rows_at_max(visits, "crates").collect()) == ["Knot", "Plover"]
+    assert [r.boat for r in top_n(visits, ["crates"], 2).orderBy("rank").collect()] == ["Heron", "Stilt"]
+    ends = extremes(boats, "crates", ["boat"], 1).collect()
+    assert {(r.side, r.boat) for r in ends} == {("top", "Tern"), ("bottom", "Gull")}
+
+
+def test_concat_keeps_the_order_of_each_batch(spark):
+    first = spark.createDataFrame([("d", 4), ("a", 1), ("c", 3)], "label string, size long")
+    second = spark.createDataFrame([(9, "b"), (8, "a")], "size long, label string")
+    out = concat_rows([first, second.drop("size")], ["label"]).toPandas().sort_values("position")
+    assert list(out.position) == list(range(5))
+    assert list(out.label) == ["a", "c", "d", "a", "b"] and list(out.source) == [0, 0, 0, 1, 1]
+    assert out["size"].isna().sum() == 2
+
+
+def test_more_categories_than_columns_could_hold(spark):
+    rows = spark.range(1200).selectExpr("id", "cast(id as string) as code")
+    found = one_hot_long(rows, "id", "code").groupBy("id").agg({"indicator": "sum", "*": "count"}).toPandas()
+    assert len(found) == 1200 and (found["sum(indicator)"] == 1).all() and (found["count(1)"] == 1200).all()
+
+
+def test_given_columns_replace_the_correlation_threshold(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 1.0), (3.0, 5.9, 4.0), (4.0, 8.2, 2.0)], "a double, b double, c double")
+    pairs = lambda **k: {(r.feature_a, r.feature_b, r.dropped) for r in correlated_pairs(df, ["a", "b", "c"], **k).collect()}
+    assert pairs() == {("a", "b", "b")}
+    assert pairs(given=["a"]) == {("a", "b", "a"), ("a", "c", "a")}
+
+
+def test_report_lists_every_prediction(spark):
+    rows = spark.range(130).selectExpr("id as market_id", "date'2025-01-05' as week_date", "cast(id * 7 % 130 as double) as predicted_refinance")
+    page = report_page(rows).toPandas()
+    table = page[page.section == "sorted"].sort_values("rank")
+    assert list(table.value) == [float(v) for v in range(129, -1, -1)] and list(table["rank"]) == list(range(1, 131))
+    assert (page.section == "histogram").sum() == 30

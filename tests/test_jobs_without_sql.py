@@ -94,7 +94,8 @@ def test_leaderboard_laws(spark, small_dir):
     board = forecast.refinance_model_leaderboard(spark, small_dir).toPandas()
     assert len(board) == 28
     assert set(board.model) == set(forecast.LEADERBOARD_MODELS)
-    ok = board.dropna()
+    assert board.notna().all().all()
+    ok = board
     assert np.allclose(ok.rmse, np.sqrt(ok.mse)) and (ok.r2 <= 1 + 1e-12).all() and (ok.rmse >= ok.mae - 1e-9).all()
     linear = board[board.model == "linear"].set_index(["split", "scaled"])
     assert np.isclose(linear.loc[("test", False)].mse, linear.loc[("test", True)].mse)
