@@ -59,6 +59,15 @@ def test_links_join_what_pairs_join(spark):
         assert len(set().union(*groups.values())) == len(groups)
 
 
+def test_components_across_tasks(spark, monkeypatch):
+    """A long chain and a wide star, contracted a few links at a time."""
+    monkeypatch.setattr("tessera.llm.components.LINKS_PER_TASK", 40)
+    links = [(i, i + 1) for i in range(100)] + [(500, i) for i in range(200, 300)] + [(7, 7), (3, 2)]
+    frame = spark.createDataFrame(links, "node bigint, other bigint").repartition(7)
+    found = {r.node: r.root for r in connected_components(frame).collect()}
+    assert found == {**dict.fromkeys(range(101), 0), **dict.fromkeys([*range(200, 300), 500], 200)}
+
+
 def test_groups_with_odd_rows(spark):
     rows = [(5, "the same text here", "x", "y"), (3, "The SAME text\nhere", None, None), (3, "The SAME text\nhere", None, None),
             (None, "the same text here", None, None), (9, None, None, None), (8, " ", None, None), (7, "quite another text", None, None)]
