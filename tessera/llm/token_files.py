@@ -77,14 +77,16 @@ class WordEncoder:
     def _word_ids(self, text: str, letters: bool) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words of ``text``, which single spaces part, and the number of ids of each.
 
-        Words of letters are encoded as one text, whose word numbers tell them apart."""
-        count = text.count(" ") + 1
-        if letters:
+        Words of letters are encoded as one text, whose word numbers tell them apart.  Without
+        other white space no word is empty to the tokenizer, so equal counts mean equal words."""
+        words = text.split(" ")
+        count = len(words)
+        if letters and text.split() == words:
             found = self.tokenizer.encode(text, add_special_tokens=False)
             sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=count)
             if len(sizes) == count and sizes.all():
                 return np.array(found.ids, np.uint32), sizes
-        each = self._ids(text.split(" "))
+        each = self._ids(words)
         return np.fromiter(chain.from_iterable(each), np.uint32), np.array([len(ids) for ids in each], np.int64)
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> None:
