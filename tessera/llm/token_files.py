@@ -16,9 +16,11 @@ A block is decoded without any other, so readers can take any subset.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,10 @@ BLOCK_TOKENS = 1 << 20
 PART_BYTES = 24 << 20
 # Words whose ids a worker remembers; then it starts afresh.
 REMEMBERED_WORDS = 1_500_000
-LEARNED_WORDS = 2048
-_PROBE = "It's  A\n\nbc-12 é's\t. x"
+LEARNED_WORDS = 256
+_PROBE = "It's  A\n\nbc-12 é's\t. x, Yes; no: why?\nok! end."
+# Marks that a word may end with; they are then words of their own.
+FINAL_MARKS = b".,;:!?"
 
 
 def _joined(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +62,15 @@ class WordEncoder:
     """Token ids of texts, remembering the ids of words.
 
     That is exact for tokenizers that drop white space and never join what it
-    parts.  Other tokenizers encode whole texts."""
+    parts, nor a letter and a final mark.  Other tokenizers encode whole texts."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         whole = self.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.by_word = whole == [i for ids in self._ids(_PROBE.split()) for i in ids]
+        words = re.sub(f"(?<=[A-Za-z])([{FINAL_MARKS.decode()}])(?=\\s|$)", r" \1", _PROBE).split()
+        self.by_word = whole == [i for ids in self._ids(words) for i in ids]
+        letters = " ".join(ascii_uppercase)
+        self.fold_case = self._ids([letters]) == self._ids([letters.lower()])
         self._forget()
 
     def _forget(self) -> None:
@@ -122,7 +129,7 @@ class WordEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        for words in word_keys(texts, fold_case=False, chunk_bytes=1 << 19):
+        for words in word_keys(texts, fold_case=self.fold_case, chunk_bytes=1 << 19, final_marks=FINAL_MARKS):
             keys, example, which = np.unique(words.key, return_index=True, return_inverse=True)
             if len(self.keys) > REMEMBERED_WORDS:
                 self._forget()

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_MARKS = bytes(c for c in range(128) if not chr(c).isalnum())
+_IS_LETTER = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -43,10 +44,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def word_keys(texts: pa.Array, separators: bytes = ASCII_SPACE, chunk_bytes: int = 1 << 20,
-              fold_case: bool = True) -> Iterator[Words]:
+              fold_case: bool = True, final_marks: bytes = b"") -> Iterator[Words]:
     """Yield the words of ``texts`` in pieces of whole rows of about ``chunk_bytes``.
 
     With ``fold_case`` words that differ only in the case of A-Z share a key.
+    One of ``final_marks`` that ends a word, after a letter A-Z or a-z, is a word of its own.
     Null texts have no words.  A row longer than a piece is a piece of its own."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -55,6 +57,7 @@ def word_keys(texts: pa.Array, separators: bytes = ASCII_SPACE, chunk_bytes: int
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     is_word = np.ones(256, bool)
     is_word[list(separators)] = False
+    is_mark = np.isin(np.arange(256), list(final_marks))
     lower = np.arange(1, 257, dtype=np.uint64)
     if fold_case:
         lower[65:91] += np.uint64(32)
@@ -73,6 +76,10 @@ def word_keys(texts: pa.Array, separators: bytes = ASCII_SPACE, chunk_bytes: int
         edges = rows[(rows > 0) & (rows < len(part))]
         begins[edges] = inside[edges]
         stops[edges - 1] = inside[edges - 1]
+        if final_marks:
+            marks = np.flatnonzero(stops & ~begins & is_mark[part])
+            marks = marks[_IS_LETTER[part[marks - 1]]]
+            begins[marks] = stops[marks - 1] = True
         start, end = np.flatnonzero(begins), np.flatnonzero(stops) + 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(lower[part] * up[:len(part)])])
         row = np.searchsorted(rows, start, "right") - 1
