@@ -174,6 +174,8 @@ def encode(docs: DataFrame, model_path: str, text_column: str = "text", to: str
                 ids, counts = model.encode(texts[first:last])
                 offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
                 yield _extended(batch, first, last, to, pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids)))
+        # The process goes on to other tasks, which need the memory.
+        model.known.clear()
 
     return docs.mapInArrow(run, _with(docs.schema, to, T.ArrayType(T.IntegerType())))
 
