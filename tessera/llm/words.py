@@ -68,7 +68,8 @@ def word_keys(texts: pa.Array, separators: bytes = ASCII_SPACE, chunk_bytes: int
         base = offsets[first]
         part, rows = data[base:offsets[last]], offsets[first:last + 1] - base
         if len(up) <= len(part):
-            up, down = _powers(_BASE, 2 * len(part)), _powers(_INVERSE, 2 * len(part))
+            longest = max(len(part), chunk_bytes)
+            up, down = _powers(_BASE, longest), _powers(_INVERSE, longest)
         inside = is_word[part]
         begins, stops = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
