@@ -8,6 +8,7 @@ there and where.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,7 +25,27 @@ WINDOW = 4
 # Words that may be added or left out between the start of a notice and its end.
 BAND = 8
 
+_BSD_OPENING = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                "following conditions are met")
+_BSD_CLAUSES = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+                "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+                "the following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_ADVERTISING = ("All advertising materials mentioning features or use of this software must display the following "
+                    "acknowledgement: This product includes software developed by")
+_BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+              "derived from this software without specific prior written permission.")
+# License, kind and version of the GNU licenses, and the date below the title of their texts.
+_GNU = [("GPL-2.0", "General", "2", "June 1991"), ("GPL-3.0", "General", "3", "29 June 2007"),
+        ("LGPL-2.0", "Library General", "2", "June 1991"), ("LGPL-2.0", "Lesser General", "2", "June 1991"),
+        ("LGPL-2.1", "Lesser General", "2.1", "February 1999"), ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+        ("AGPL-3.0", "Affero General", "3", "19 November 2007")]
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                     "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_CC_VERSIONS = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # Common notices by license: short mentions and the openings or texts that licenses ask to include.
+# Numbers of list items are left out, as copies often have other marks.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
@@ -34,19 +55,39 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
             "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-                "Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-            "following conditions are met"),
+    *((name, text) for name, kind, version, date in _GNU for text in (
+        f"licensed under the GNU {kind} Public License, version {version}",
+        f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License as published by the "
+        f"Free Software Foundation, either version {version} of the License, or (at your option) any later version",
+        f"you can redistribute it and/or modify it under the terms of the GNU {kind} Public License version {version} as "
+        "published by the Free Software Foundation",
+        f"GNU {kind} Public License Version {version}, {date}")),
+    *((f"CC-{kind}-{version}", text) for kind, title in _CREATIVE_COMMONS.items() for version, area in _CC_VERSIONS.items() for text in (
+        f"Licensed under CC {kind} {version}",
+        f"licensed under a Creative Commons {title if version == '4.0' else title.replace('NoDerivatives', 'NoDerivs')} "
+        f"{version} {area} License")),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("Unlicense", "Released under the Unlicense"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+                  "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+                  "purpose, commercial or non-commercial, and by any means"),
+    ("BSD", _BSD_OPENING),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-2-Clause", f"{_BSD_OPENING}: {_BSD_CLAUSES}"),
+    ("BSD-3-Clause", f"{_BSD_OPENING}: {_BSD_CLAUSES} {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_OPENING}: {_BSD_CLAUSES} {_BSD_ADVERTISING} the organization. {_BSD_NAMES}"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((f"EPL-{version}", text) for version in ("1.0", "2.0") for text in (
+        f"This program and the accompanying materials are made available under the terms of the Eclipse Public License {version}",
+        f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{version}",
+        f"Licensed under the Eclipse Public License {version}",
+        f"Eclipse Public License - v {version}")),
     ("all-rights-reserved", "All rights reserved"),
 ]
 
@@ -104,6 +145,11 @@ class NoticeIndex:
                 self.places[int(runs[at])].append((n, at))
         self.words = [w.tolist() for w in self.words]
         self.known = np.array(sorted(self.places), np.uint64)
+        # What tells a license from its neighbours: the words of its name, such as MIT, 2 or v2.
+        parts = [re.findall(r"\w+", name) for name in self.names]
+        names = pa.array([" ".join([*p, *("v" + w for w in p)]) for p in parts], pa.string())
+        self.telling = [set(next(iter(word_keys(names.slice(i, 1), ASCII_MARKS))).key.tolist()) & set(words)
+                        for i, words in enumerate(self.words)]
 
     def matches(self, keys: np.ndarray, hits: list[tuple[int, int]], coverage: float) -> list[tuple[int, float, Match]]:
         """Notices in one document, from its (place, run key) hits; of overlapping
@@ -121,7 +167,7 @@ class NoticeIndex:
                     continue
                 near = shift
                 match = align(words, text, shift)
-                if match.matched >= coverage * len(words):
+                if match.matched >= coverage * len(words) and self.telling[notice] <= set(text[match.first:match.last + 1]):
                     found.append((notice, match.matched / len(words), match))
         kept: list[tuple[int, float, Match]] = []
         for notice, share, match in sorted(found, key=lambda f: (-f[2].matched, -f[1], f[2].first, f[0])):
@@ -136,7 +182,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
 
     Returns the id, ``license``, ``coverage`` (share of the notice's words found),
     ``n_words`` matched, and the characters ``first_char`` to ``end_char`` (exclusive) of the
-    text that match.  Case and punctuation do not matter.  Null texts have no
+    text that match.  Case and punctuation do not matter.  Words of the license's name
+    that a notice has, such as its version, must be there.  Null texts have no
     notices, repeated rows each report theirs, an empty table gives an empty result.
     """
     index = NoticeIndex(NOTICES if notices is None else notices)

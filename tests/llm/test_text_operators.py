@@ -100,3 +100,19 @@ def test_license_notices_with_spans(spark):
 def test_a_notice_needs_enough_words():
     with pytest.raises(ValueError):
         license_scan.NoticeIndex([("short", "two words")])
+
+
+def licenses(spark, texts: list[str]) -> list[list[str]]:
+    found = license_scan.license_notices(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    return [[r.license for r in sorted(found, key=lambda r: r.first_char) if r.doc_id == i] for i in range(len(texts))]
+
+
+def test_similar_licenses_keep_their_names(spark):
+    gnu = "it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    headers = [("GPL-2.0", gnu.format("General Public License", "2")), ("GPL-3.0", gnu.format("General Public License", "3")),
+               ("LGPL-2.1", gnu.format("Lesser General Public License", "2.1")), ("LGPL-3.0", gnu.format("Lesser General Public License", "3")),
+               ("AGPL-3.0", gnu.format("Affero General Public License", "3"))]
+    texts = [(name, f"This program is free software; you can redistribute it and/or modify {text}") for name, text in headers]
+    texts += [(name, text) for name, text in license_scan.NOTICES]
+    assert licenses(spark, [text for _, text in texts]) == [[name] for name, _ in texts]
+    assert licenses(spark, ["Licensed under the Artistic License", "Licensed under the Apache License, Version 1.0"]) == [[], []]
