@@ -1,9 +1,9 @@
 """Find license notices in documents.
 
-Each notice text is cut into runs of three words, of which winnowing keeps the
-least hash of every window.  An inverted index of these fingerprints picks the
+An inverted index of all runs of neighbouring words in the notices picks the
 places to look at; a banded alignment of words then tells how much of the notice is
-there and where.
+there and where.  Runs are short enough that one stays whole when a fifth of a
+notice's words are changed.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import ASCII_MARKS, shingle_keys, word_keys
+from tessera.llm.words import ASCII_MARKS, Words, shingle_keys, word_keys
 
-RUN = 3
-WINDOW = 4
+# Words in a run: fewer for notices of up to SHORT words, where words added in between part them sooner.
+SHORT_RUN, RUN = 2, 3
+SHORT = 12
 # Words that may be added or left out between the start of a notice and its end.
 BAND = 8
 
@@ -98,12 +99,6 @@ class Match(NamedTuple):
     last: int
 
 
-def winnow(keys: np.ndarray, window: int = WINDOW) -> list[int]:
-    """Places of the least key of every ``window`` neighbouring keys, the rightmost of equals."""
-    views = np.lib.stride_tricks.sliding_window_view(keys, min(window, len(keys)))
-    return sorted(set((np.arange(len(views)) + views.shape[1] - 1 - views[:, ::-1].argmin(axis=1)).tolist()))
-
-
 def align(notice: list[int], text: list[int], shift: int, band: int = BAND) -> Match:
     """Best local alignment of ``notice`` with the words of ``text`` around place ``shift``.
 
@@ -136,13 +131,12 @@ class NoticeIndex:
         texts = pa.array([text for _, text in notices], pa.string())
         self.names = [name for name, _ in notices]
         self.words = [next(iter(word_keys(texts.slice(i, 1), ASCII_MARKS))).key for i in range(len(texts))]
-        if any(len(w) < RUN for w in self.words):
-            raise ValueError(f"a notice needs at least {RUN} words")
+        if any(len(w) < 3 for w in self.words):
+            raise ValueError("a notice needs at least 3 words")
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for n, words in enumerate(self.words):
-            runs = shingle_keys(words, RUN)
-            for at in winnow(runs):
-                self.places[int(runs[at])].append((n, at))
+            for at, run in enumerate(shingle_keys(words, SHORT_RUN if len(words) <= SHORT else RUN).tolist()):
+                self.places[run].append((n, at))
         self.words = [w.tolist() for w in self.words]
         self.known = np.array(sorted(self.places), np.uint64)
         # What tells a license from its neighbours: the words of its name, such as MIT, 2 or v2.
@@ -151,6 +145,17 @@ class NoticeIndex:
         self.telling = [set(next(iter(word_keys(names.slice(i, 1), ASCII_MARKS))).key.tolist()) & set(words)
                         for i, words in enumerate(self.words)]
 
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """First word and key of every run in ``words`` that some notice has, in order."""
+        places, found = [], []
+        for size in (SHORT_RUN, RUN):
+            runs = shingle_keys(words.key, size)
+            known = self.known[np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)] == runs
+            places.append(np.flatnonzero(known & (words.row[:len(runs)] == words.row[size - 1:])) if len(runs) else np.zeros(0, np.int64))
+            found.append(runs[places[-1]])
+        order = np.argsort(np.concatenate(places), kind="stable")
+        return np.concatenate(places)[order], np.concatenate(found)[order]
+
     def matches(self, keys: np.ndarray, hits: list[tuple[int, int]], coverage: float) -> list[tuple[int, float, Match]]:
         """Notices in one document, from its (place, run key) hits; of overlapping
         finds the one with the most matched words."""
@@ -166,6 +171,9 @@ class NoticeIndex:
                 if near is not None and shift - near <= BAND // 2:
                     continue
                 near = shift
+                around = set(text[max(0, shift - BAND):shift + len(words) + BAND])
+                if not self.telling[notice] <= around or sum(w in around for w in words) < coverage * len(words):
+                    continue
                 match = align(words, text, shift)
                 if match.matched >= coverage * len(words) and self.telling[notice] <= set(text[match.first:match.last + 1]):
                     found.append((notice, match.matched / len(words), match))
@@ -192,15 +200,13 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] | None = Non
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in word_keys(batch.column(1), ASCII_MARKS):
-                runs = shingle_keys(words.key, RUN)
-                hit = index.known[np.minimum(np.searchsorted(index.known, runs), len(index.known) - 1)] == runs
-                hits = np.flatnonzero(hit & (words.row[:len(runs)] == words.row[RUN - 1:])) if len(runs) else []
+                hits, runs = index.hits(words)
                 rows, out = words.row[hits], []
                 for row in np.unique(rows).tolist():
                     begin, end = np.searchsorted(words.row, [row, row + 1]).tolist()
-                    own = hits[rows == row]
+                    own = slice(*np.searchsorted(rows, [row, row + 1]).tolist())
                     text = None
-                    for notice, share, match in index.matches(words.key[begin:end], list(zip((own - begin).tolist(), runs[own].tolist())), coverage):
+                    for notice, share, match in index.matches(words.key[begin:end], list(zip((hits[own] - begin).tolist(), runs[own].tolist())), coverage):
                         text = text or batch.column(1)[words.first_row + row].as_py().encode()
                         first, last = words.start[begin + match.first], words.end[begin + match.last]
                         out.append((words.first_row + row, index.names[notice], share, match.matched,

@@ -116,3 +116,14 @@ def test_similar_licenses_keep_their_names(spark):
     texts += [(name, text) for name, text in license_scan.NOTICES]
     assert licenses(spark, [text for _, text in texts]) == [[name] for name, _ in texts]
     assert licenses(spark, ["Licensed under the Artistic License", "Licensed under the Apache License, Version 1.0"]) == [[], []]
+
+
+def test_short_notices_may_have_a_changed_or_added_word(spark):
+    texts = ["Released under an MIT License", "Licensed under a CC BY 4.0 license", "Licensed under the terms of Apache License, Version 2.0"]
+    assert licenses(spark, texts) == [["MIT"], ["CC-BY-4.0"], ["Apache-2.0"]]
+
+
+def test_long_notices_may_have_changes_all_over(spark):
+    words = license_scan.NOTICES[4][1].split()
+    words[4::6] = ["changed"] * len(words[4::6])
+    assert licenses(spark, [" ".join(words)]) == [["MIT"]]
