@@ -99,8 +99,8 @@ class Match(NamedTuple):
     last: int
 
 
-def align(notice: list[int], text: list[int], shift: int, band: int = BAND) -> Match:
-    """Best local alignment of ``notice`` with the words of ``text`` around place ``shift``.
+def align(notice: list[int], text: list[int], shift: int, begin: int, end: int, band: int = BAND) -> Match:
+    """Best local alignment of ``notice`` with words ``begin`` to ``end`` (exclusive) of ``text`` around place ``shift``.
 
     Word i of the notice is only compared with text words within ``band`` of
     ``shift + i``.  A match counts 1; a changed, added or missing word costs 1/2."""
@@ -108,7 +108,7 @@ def align(notice: list[int], text: list[int], shift: int, band: int = BAND) -> M
     best, above = none, {}
     for i, word in enumerate(notice):
         row: dict[int, tuple] = {}
-        for j in range(max(0, shift + i - band), min(len(text), shift + i + band + 1)):
+        for j in range(max(begin, shift + i - band), min(end, shift + i + band + 1)):
             score, matched, first, last = above.get(j - 1, none)
             if text[j] == word:
                 cell = (score + 1, matched + 1, j if first < 0 else first, j)
@@ -156,6 +156,26 @@ class NoticeIndex:
         order = np.argsort(np.concatenate(places), kind="stable")
         return np.concatenate(places)[order], np.concatenate(found)[order]
 
+    def _around(self, notice: int, text: list[int], shift: int, known: list[Match], coverage: float) -> list[Match]:
+        """All places of a notice near ``shift`` besides the ``known`` ones: what lies
+        before and after each find is searched again, as notices may follow each other closely."""
+        words, telling, new = self.words[notice], self.telling[notice], []
+        parts = [(max(0, shift - BAND), min(len(text), shift + len(words) + BAND))]
+        while parts:
+            begin, end = parts.pop()
+            match = next((m for m in known + new if m.first < end and begin <= m.last), None)
+            if match is None:
+                around = set(text[begin:end])
+                if not telling <= around or sum(w in around for w in words) < coverage * len(words):
+                    continue
+                match = align(words, text, shift, begin, end)
+                if match.matched < coverage * len(words):
+                    continue
+                if telling <= set(text[match.first:match.last + 1]):
+                    new.append(match)
+            parts += [(begin, match.first), (match.last + 1, end)]
+        return new
+
     def matches(self, keys: np.ndarray, hits: list[tuple[int, int]], coverage: float) -> list[tuple[int, float, Match]]:
         """Notices in one document, from its (place, run key) hits; of overlapping
         finds the one with the most matched words."""
@@ -166,20 +186,19 @@ class NoticeIndex:
         text = keys.tolist()
         found = []
         for notice, shifts in starts.items():
-            words, near = self.words[notice], None
+            own: list[Match] = []
             for shift in sorted(shifts):
-                if near is not None and shift - near <= BAND // 2:
-                    continue
-                near = shift
-                around = set(text[max(0, shift - BAND):shift + len(words) + BAND])
-                if not self.telling[notice] <= around or sum(w in around for w in words) < coverage * len(words):
-                    continue
-                match = align(words, text, shift)
-                if match.matched >= coverage * len(words) and self.telling[notice] <= set(text[match.first:match.last + 1]):
-                    found.append((notice, match.matched / len(words), match))
+                # Only finds that reach this place matter to it and to later ones.
+                own = [m for m in own if m.last >= shift - BAND]
+                if not any(m.first <= shift <= m.last for m in own):
+                    new = self._around(notice, text, shift, own, coverage)
+                    found += [(notice, m.matched / len(self.words[notice]), m) for m in new]
+                    own += new
         kept: list[tuple[int, float, Match]] = []
+        covered = bytearray(len(text))
         for notice, share, match in sorted(found, key=lambda f: (-f[2].matched, -f[1], f[2].first, f[0])):
-            if not any(m.first <= match.last and match.first <= m.last for _, _, m in kept):
+            if covered.find(1, match.first, match.last + 1) < 0:
+                covered[match.first:match.last + 1] = bytes([1]) * (match.last + 1 - match.first)
                 kept.append((notice, share, match))
         return sorted(kept, key=lambda f: (f[2].first, f[0]))
 

@@ -127,3 +127,9 @@ def test_long_notices_may_have_changes_all_over(spark):
     words = license_scan.NOTICES[4][1].split()
     words[4::6] = ["changed"] * len(words[4::6])
     assert licenses(spark, [" ".join(words)]) == [["MIT"]]
+
+
+def test_notices_that_follow_each_other_are_all_found(spark):
+    texts = ["Released under the MIT License. " * 3, "All rights reserved. " * 4,
+             "Released under an MIT License. Released under the MIT License.", "Released under the old License. Released under an MIT License."]
+    assert licenses(spark, texts) == [["MIT"] * 3, ["all-rights-reserved"] * 4, ["MIT"] * 2, ["MIT"]]
