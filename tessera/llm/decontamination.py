@@ -1,10 +1,11 @@
 """Find benchmark passages inside documents.
 
 Every document window as long as a benchmark item gets a SimHash of its word
-shingles.  Fingerprints are cut into eight blocks of eight bits: two of them
-within ``RADIUS`` bits agree in some block up to ``RADIUS // 8`` bits, so looking
-up each block's close values finds every item within the radius.  The exact
-similarity of the two bags of shingles then decides.
+shingles; a document shorter than the item is one window.  Fingerprints are cut
+into eight blocks of eight bits: two of them within ``RADIUS`` bits agree in some
+block up to ``RADIUS // 8`` bits, so looking up each block's close values finds
+every item within the radius.  The exact similarity of the two bags of shingles
+then decides.
 """
 
 from __future__ import annotations
@@ -111,22 +112,30 @@ class Benchmark:
             near = np.flatnonzero(np.cumsum(cover[:-1]) > 0)
             votes = _votes(shingles[near])
             counts = np.concatenate([[0], np.cumsum(hit[near])])
+            rows = np.unique(row[hits])
+            begins = np.searchsorted(row, rows)
+            lengths = np.searchsorted(row, rows, "right") - begins
+            begins = np.searchsorted(near, begins)
             for length, index in indexes.items():
                 n = length - size + 1
-                at = np.arange(len(near) - n + 1)
-                if not len(at):
-                    continue
+                at = np.arange(max(0, len(near) - n + 1))
                 last = near[at] + length - 1
                 whole = (near[at + n - 1] - near[at] == n - 1) & (row[near[at]] == row[np.minimum(last, len(row) - 1)])
                 at = at[whole & (counts[at + n] > counts[at])]
-                window, item = index.candidates(_prints(votes[at + n] - votes[at]))
+                # Documents shorter than the item, as far as they can be similar enough.
+                short = (lengths < length) & (lengths - size + 1 >= similarity * n - 1e-9)
+                sizes = np.concatenate([np.full(len(at), n), lengths[short] - size + 1])
+                at = np.concatenate([at, begins[short]])
+                if not len(at):
+                    continue
+                window, item = index.candidates(_prints(votes[at + sizes] - votes[at]))
                 # Shared shingles bound the similarity from above.
-                shared = counts[at[window] + n] - counts[at[window]]
-                hopeful = shared >= similarity * (2 * n - shared) - 1e-9
-                for w, i in zip(at[window[hopeful]].tolist(), item[hopeful].tolist()):
-                    found = bag_similarity(shingles[near[w]:near[w] + n], index.shingles[i])
+                shared = counts[at[window] + sizes[window]] - counts[at[window]]
+                hopeful = shared >= similarity * (sizes[window] + n - shared) - 1e-9
+                for w, m, i in zip(at[window[hopeful]].tolist(), sizes[window[hopeful]].tolist(), item[hopeful].tolist()):
+                    found = bag_similarity(shingles[near[w]:near[w] + m], index.shingles[i])
                     if found >= similarity:
-                        yield int(row[near[w]]), index.ids[i], found, int(near[w]), length
+                        yield int(row[near[w]]), index.ids[i], found, int(near[w]), m + size - 1
 
 
 def _scan(docs: DataFrame, items: list[tuple[int, str]], shingle_words: int, similarity: float) -> DataFrame:
@@ -159,7 +168,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, id_column: str
     best window's ``similarity``, ``first_word`` and ``n_words``.
 
     Words are runs of letters and digits, with A-Z lower-cased, so punctuation
-    does not hide a passage.  Items shorter than a shingle match as a whole.
+    does not hide a passage.  A document with fewer words than an item is compared
+    as a whole.  Items shorter than a shingle match as a whole.
     Null and word-less texts match nothing, repeated rows each report their
     matches, and an empty table on either side gives an empty result.
     """

@@ -46,6 +46,18 @@ def test_passages_are_found_and_clean_texts_are_not(spark):
     assert decontamination.contaminated_passages(docs.where("doc_id < 0"), bench).count() == 0
 
 
+def test_documents_shorter_than_the_passage_are_found(spark):
+    rng = random.Random(5)
+    item = made_up(rng, 50).split()
+    texts = [" ".join(item[:-1]), " ".join(item[4:-4]), " ".join(item[:35]), made_up(rng, 49), made_up(rng, 200)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id bigint, text string")
+    found = {r.doc_id: (r.item_id, round(r.similarity, 9), r.first_word, r.n_words)
+             for r in decontamination.contaminated_passages(docs, bench).collect()}
+    assert found == {0: (7, round(45 / 46, 9), 0, 49), 1: (7, round(38 / 46, 9), 0, 42)}
+    assert sorted(r.doc_id for r in decontamination.without_contaminated(docs, bench).collect()) == [2, 3, 4]
+
+
 def test_close_passages_are_within_the_fingerprint_radius():
     """Windows just above the similarity bound are found by their fingerprints."""
     rng = random.Random(2)
