@@ -191,9 +191,11 @@ def _score(order: int, corpus: Corpus, weights: np.ndarray):
     return run
 
 
-def score_texts(docs: DataFrame, is_training, id_column: str = "doc_id", text_column: str = "text", order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, is_training, id_column: str = "doc_id", text_column: str = "text", order: int = 3) -> DataFrame:
     """Log10 probabilities of whole texts under a model of the rows where ``is_training`` holds.
 
+    A word's history is the ``order - 1`` words before it.
+
     Words are parted by white space and A-Z is lower-cased; an end follows each text.
     Returns one row per input row: the id, ``n_tokens``, ``n_known`` (tokens found in
     training), ``train_tokens``, ``base_score`` (single words with half a count added)

@@ -66,6 +66,13 @@ def test_scores_follow_the_counts(spark):
     assert all(r.n_known == 0 for r in interpolated_lm.score_texts(docs.limit(3), F.lit(False)).collect())
 
 
+def test_scores_use_two_words_of_history(spark):
+    texts = ["north wind cold", "south wind warm"] * 200 + ["north wind warm", "south wind cold"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in interpolated_lm.score_texts(docs, F.col("doc_id") < 400).collect()}
+    assert score[0] > score[400] + 0.5 and score[1] > score[401] + 0.5
+
+
 def test_mixture_weights_prefer_the_better_estimate():
     shares = np.array([[0.5, 0.01, 0.001], [0.0, 0.01, 0.001]])
     weights = interpolated_lm.learn_weights(np.array([4, 7]), shares, np.array([1000.0, 1000.0]))
