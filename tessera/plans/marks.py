@@ -10,7 +10,7 @@ import os
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import neighbours as nn
@@ -192,20 +192,26 @@ def marks_knn_approx(spark: SparkSession, data_dir: str, k: int = 5, cell: float
     train = materialize(scale(labelled))
     query = drop_incomplete(students(spark, data_dir).where(F.col(TARGET).isNull()), FEATURES)
     query = materialize(scale(query))
-    cell_of = [F.floor(F.col(c) / F.lit(cell)).cast("int") for c in z]
-    tcell = train.select(F.array(*cell_of).alias("cell"), F.col(KEY).alias("tkey"),
-                         *[F.col(c).alias(f"t{c}") for c in z], F.col(TARGET).cast("double").alias("ty"))
+    # Rows with equal features share their neighbours: both sides are searched by distinct vectors.
+    def cell_of(x):
+        return F.transform(x, lambda v: F.floor(v / F.lit(cell)).cast("int"))
+
+    entries = nn.collapse_training(train, KEY, z, TARGET, k).withColumn("cell", cell_of("x"))
+    query = query.withColumn("__x", F.array(*z))
     offsets = [(a, b, c) for a in (-1, 0, 1) for b in (-1, 0, 1) for c in (-1, 0, 1)]
     off = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("off")
-    qcell = query.select(KEY, *z, F.array(*cell_of).alias("home"), off)
-    qcell = qcell.select(KEY, *z, F.zip_with("home", "off", lambda a, b: a + b).alias("cell"))
-    dist = F.sqrt(sum((F.col(c) - F.col(f"t{c}")) ** 2 for c in z))
-    cand = qcell.join(tcell, "cell").select(KEY, F.struct(dist.alias("dist"), F.col("tkey").alias("key"),
-                                                          F.col("ty").alias("y")).alias("e"))
-    best = cand.groupBy(KEY).agg(F.slice(F.array_sort(F.collect_list("e")), 1, k).alias("neighbours"))
+    qcell = query.select("__x").distinct().select("__x", cell_of("__x").alias("home"), off)
+    qcell = qcell.select("__x", F.zip_with("home", "off", lambda a, b: a + b).alias("cell"))
+    dist = F.sqrt(sum((F.col("__x")[i] - F.col("x")[i]) ** 2 for i in range(len(z))))
+    cand = qcell.join(entries, "cell").select("__x", dist.alias("dist"), "key", "y",
+                                              F.pmod(F.xxhash64("key"), F.lit(nn.KEY_SALT)).alias("part"))
+    # Each part of a vector's candidates keeps its k nearest, so the lists below stay short in dense cells.
+    rank = F.row_number().over(Window.partitionBy("__x", "part").orderBy("dist", "key"))
+    firsts = cand.withColumn("rank", rank).where(F.col("rank") <= k)
+    best = firsts.groupBy("__x").agg(F.slice(F.array_sort(F.collect_list(F.struct("dist", "key", "y"))), 1, k).alias("neighbours"))
     enough = best.where(F.size("neighbours") >= k)
-    approx = enough.select(KEY, nn.mean_of_first(F.col("neighbours"), k).alias("predicted"))
-    short = query.join(enough.select(KEY), KEY, "left_anti")
+    approx = query.join(enough, "__x").select(KEY, nn.mean_of_first(F.col("neighbours"), k).alias("predicted"))
+    short = query.join(enough.select("__x"), "__x", "left_anti").drop("__x")
     exact = nn.knn_predict(train, short, KEY, z, TARGET, k).select(KEY, "predicted")
     return approx.unionByName(exact)
 

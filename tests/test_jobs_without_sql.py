@@ -100,3 +100,11 @@ def test_leaderboard_laws(spark, small_dir):
     linear = board[board.model == "linear"].set_index(["split", "scaled"])
     assert np.isclose(linear.loc[("test", False)].mse, linear.loc[("test", True)].mse)
     assert isinstance(board, pd.DataFrame)
+
+
+def test_approximate_neighbours_keep_short_lists(spark, small_dir):
+    """One cell for all rows gives the exact search's marks, from candidates cut to k before they are listed."""
+    wide = marks.marks_knn_approx(spark, small_dir, cell=1000.0)
+    exact = marks.marks_knn_approx(spark, small_dir, cell=1e-6)
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, exact.collect()))
+    assert "WindowGroupLimit" in wide._jdf.queryExecution().optimizedPlan().toString()
