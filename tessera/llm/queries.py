@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, html_extraction, interpolated_lm, language_id, license_scan, pieces, simhash,
-                         token_files, vector_search)
+from tessera.llm import (chat_trees, decontamination, html_extraction, interpolated_lm, language_id, license_scan, pieces,
+                         simhash, source_divergence, token_files, vector_search, whitening)
+from tessera.llm.storage import saved
 from tessera.session import run_folder
 from tessera.sources.tables import read_table
 
@@ -84,3 +85,29 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document, with their coverage and place."""
     return license_scan.license_notices(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding, one row each.
+
+    A ``deviation`` beyond 64 bits is null."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings"), components=4)
+    parts = found.select("vec_id", "n", F.expr("try_cast(deviation as bigint)").alias("deviation"), "identity_error",
+                         F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part"))
+    return parts.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations as training records, write these, and digest what is read back from them."""
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    records = saved(chat_trees.format_conversations(turns, vocabulary), "chat-records")
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat_trees.read_conversations(records, vocabulary) \
+        .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                F.char_length("learned").cast("bigint").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+                F.char_length("formatted").cast("bigint").alias("formatted_chars"))
