@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import saved
 
 SHARE_UNITS = 1_000_000_000
-# Terms of texts that a task counts before it passes its sums on.
+# Sums of sources' terms that a task holds before it passes them on.
 TERMS_HELD = 1_000_000
 PIECE_BYTES = 1 << 20
 # Terms are runs of ASCII letters and of all characters beyond ASCII; only A-Z lose their case.
@@ -58,13 +59,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             for place in sources:
                 total, copies = totals[lang, place["source"]], place["copies"]
+                held -= len(total)
                 for term, n in terms.items():
                     if known := total.get(term):
                         known[0] += n * copies
                         known[1] += copies
                     else:
                         total[term] = [n * copies, copies]
-            held += len(terms) * len(sources)
+                held += len(total)
             if held > TERMS_HELD:
                 yield from _count_rows(totals)
                 totals.clear()
@@ -110,10 +112,11 @@ def _pair_values(terms: DataFrame, groups: DataFrame) -> DataFrame:
     others = levels.select("lang", F.col("item").alias("source"), F.col("source").alias("item"),
                            (F.col("times") * _gap("other_absent", "share")).alias("value"))
     right = terms.select("lang", "term", F.col("source").alias("item"), F.col("share").alias("other_share"), F.col("absent").alias("other_absent"))
-    both = terms.join(right, ["lang", "term"]).where("source <> item") \
-        .select("lang", "source", "item", (_gap("share", "other_share") - _gap("share", "other_absent") - _gap("absent", "other_share")
-                                           + _gap("absent", "other_absent")).alias("value"))
-    return neither.unionByName(own).unionByName(others).unionByName(both) \
+    shared = terms.join(right, ["lang", "term"]).where("source < item").groupBy("lang", "source", "item").agg(
+        F.sum(_gap("share", "other_share") - _gap("share", "other_absent") - _gap("absent", "other_share") + _gap("absent", "other_absent")).alias("value"),
+        F.sum(_gap("other_share", "share") - _gap("other_share", "absent") - _gap("other_absent", "share") + _gap("other_absent", "absent")).alias("back"))
+    back = shared.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("back").alias("value"))
+    return reduce(DataFrame.unionByName, [neither, own, others, shared.drop("back"), back]) \
         .groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
 
 
@@ -137,7 +140,7 @@ def source_divergence(docs: DataFrame, text_column: str = "text", lang_column: s
     counts = saved(term_counts(docs), "term-counts")
     kept = saved(counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("lang_n"))
                  .where(F.col("docs") >= min_documents).drop("docs"), "kept-terms")
-    present = counts.drop("docs").join(kept, ["lang", "term"])
+    present = saved(counts.drop("docs").join(kept, ["lang", "term"]), "kept-counts")
     langs = kept.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
     groups = docs.select("lang", "source").distinct().join(langs, "lang", "left") \
         .join(present.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count("*").alias("present")), ["lang", "source"], "left") \
