@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from functools import cache
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -206,18 +207,18 @@ def format_conversations(turns: DataFrame, vocabulary: str, id_column: str = "co
     return ordered.mapInArrow(_pack_rows(vocabulary, learned_role, max_tokens), f"{RECORD}, conversations array<struct<id:{kind},turn:int>>")
 
 
-def unpack(record: dict, encoding: tiktoken.Encoding) -> Iterator[tuple[Any, str, str]]:
+def unpack(tokens: np.ndarray, loss: np.ndarray, turns: list[dict], conversations: list[dict],
+           encoding: tiktoken.Encoding) -> Iterator[tuple[Any, str, str]]:
     """Id, formatted text and learned text of each conversation of a record."""
-    texts: dict[int, tuple[str, str]] = {}
-    for place, turn in enumerate(record["turns"]):
-        tokens = record["tokens"][turn["start"]:turn["end"]]
-        loss = record["loss"][turn["start"]:turn["end"]]
-        texts[place] = encoding.decode(tokens), unescape(encoding.decode([t for t, learned in zip(tokens, loss) if learned]))
-    for conversation in record["conversations"]:
+    texts = []
+    for turn in turns:
+        own, learned = (part[turn["start"]:turn["end"]] for part in (tokens, loss))
+        texts.append((encoding.decode(own.tolist()), unescape(encoding.decode(own[learned].tolist()))))
+    for conversation in conversations:
         path, place = [], conversation["turn"]
         while place >= 0:
             path.append(texts[place])
-            place = record["turns"][place]["parent"]
+            place = turns[place]["parent"]
         yield conversation["id"], "".join(text for text, _ in reversed(path)), "".join(learned for _, learned in reversed(path))
 
 
@@ -233,11 +234,12 @@ def read_conversations(records: DataFrame, vocabulary: str, id_column: str = "co
         for batch in batches:
             kind = batch.schema.field("conversations").type.value_type.field("id").type
             for i in range(batch.num_rows):
-                found = list(unpack(batch.slice(i, 1).to_pylist()[0], encoding))
+                tokens, loss = (batch[name][i].values.to_numpy(zero_copy_only=False) for name in ("tokens", "loss"))
+                found = list(unpack(tokens, loss, batch["turns"][i].as_py(), batch["conversations"][i].as_py(), encoding))
                 turns = [[{"role": role, "text": text} for role, text in parse_turns(formatted)] for _, formatted, _ in found]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([key for key, *_ in found], kind), pa.array(turns, turn), pa.array([f for _, f, _ in found], pa.string()),
                      pa.array([learned for *_, learned in found], pa.string())], names=[id_column, "turns", "formatted", "learned"])
 
     kind = records.schema["conversations"].dataType.elementType["id"].dataType.simpleString()
-    return records.mapInArrow(run, f"`{id_column}` {kind}, turns array<struct<role:string,text:string>>, formatted string, learned string")
+    return records.select("tokens", "loss", "turns", "conversations").mapInArrow(run, f"`{id_column}` {kind}, turns array<struct<role:string,text:string>>, formatted string, learned string")
