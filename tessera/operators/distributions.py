@@ -14,7 +14,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import clean_double, col
+from tessera.functions.columns import clean_double, col, quoted
+from tessera.operators.ordering import in_order
+from tessera.sources.tables import stored
 
 
 def _values(df: DataFrame, column: str, groups: list[str] | None = None) -> DataFrame:
@@ -126,11 +128,8 @@ def ecdf(df: DataFrame, column: str) -> DataFrame:
     The running count over sorted distinct values is computed bucket by bucket
     and offset by a broadcast per-bucket total, so no task holds every value.
     """
-    from tessera.operators.ordering import range_bucket
     vals = _values(df, column)
-    counts = vals.groupBy("v").agg(F.count(F.lit(1)).alias("n_at"))
-    bucket = range_bucket(counts, ["v"])
-    b = counts.withColumn("__b", bucket)
+    b = in_order(vals.groupBy("v").agg(F.count(F.lit(1)).alias("n_at")), ["v"]).withColumnRenamed("__bucket", "__b")
     totals = b.groupBy("__b").agg(F.sum("n_at").alias("t"))
     earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("__b", F.coalesce(F.sum("t").over(earlier), F.lit(0)).alias("off"),
@@ -141,24 +140,64 @@ def ecdf(df: DataFrame, column: str) -> DataFrame:
                       ((F.col("off") + F.col("run")) / F.col("n")).alias("share"))
 
 
+def exact_quantiles(df: DataFrame, value: str, probs: list[float], group: str) -> DataFrame:
+    """Quantiles of ``value`` per group, interpolated linearly between ranks: (group, p, value).
+
+    Distinct values with their counts are dealt out in order.  Running totals over
+    the ranges tell which of them hold a wanted rank, and only these are read
+    again, so no task sees all values of a group.  Neither column may hold nulls.
+    """
+    counts = in_order(df.groupBy(group, value).agg(F.count(F.lit(1)).alias("__n")), [group, value])
+    within = Window.partitionBy(group)
+    ranges = counts.groupBy("__bucket", group).agg(F.sum("__n").alias("__rows")) \
+        .withColumn("__end", F.sum("__rows").over(within.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("__total", F.sum("__rows").over(within)) \
+        .withColumn("__at", F.explode(F.transform(F.lit([float(p) for p in probs]), lambda p: F.struct(
+            p.alias("p"), (p * (F.col("__total") - 1)).alias("place"))))) \
+        .withColumn("__rank", F.explode(F.array_distinct(F.array(F.floor("__at.place"), F.ceil("__at.place"))))) \
+        .withColumn("__start", F.col("__end") - F.col("__rows"))
+    wanted = stored(ranges.where("__rank >= __start and __rank < __end")
+                    .select("__bucket", group, "__at", (F.col("__rank") - F.col("__start")).alias("__rank")), "wanted-ranks")
+    running = Window.partitionBy("__bucket", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    found = counts.join(wanted.select("__bucket", group).distinct(), ["__bucket", group], "left_semi") \
+        .withColumn("__last", F.sum("__n").over(running)) \
+        .join(wanted, ["__bucket", group]).where("__rank < __last and __rank >= __last - __n")
+    low, high = F.min(value), F.max(value)
+    part = F.col("__at.place") - F.floor("__at.place")
+    return found.groupBy(group, "__at").agg(low.alias("__low"), high.alias("__high")).select(
+        group, F.col("__at.p").alias("p"),
+        F.when(F.col("__low") == F.col("__high"), F.col("__low")).otherwise(F.col("__low") * (1 - part) + F.col("__high") * part).alias(value))
+
+
+def column_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles of whole columns, null and NaN left out; None for a column without values."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), clean_double(quoted(c)).cast("double").alias("v")) for c in columns])
+    values = df.select(F.explode(cells).alias("cell")).select("cell.*").where(F.col("v").isNotNull())
+    found = {(r["column"], r["p"]): r["v"] for r in exact_quantiles(values, "v", probs, "column").collect()}
+    return {c: [found.get((c, float(p))) for p in probs] for c in columns}
+
+
+def _quartiles(vals: DataFrame, group: str) -> DataFrame:
+    """One row per group: q1, median and q3 of ``v``."""
+    at = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    return exact_quantiles(vals, "v", list(at.values()), group).groupBy(group) \
+        .agg(*[F.max(F.when(F.col("p") == p, F.col("v"))).alias(name) for name, p in at.items()])
+
+
 def box_stats(df: DataFrame, column: str, group: str) -> DataFrame:
     """Quartiles, whiskers at the furthest values within 1.5 IQR, and outlier
-    count per group (null group forms no group)."""
+    count per group (null group forms no group).
+
+    The quartiles are stored, so Spark knows their size and sends the few rows to
+    the values instead of gathering a group's values in one task."""
     vals = _values(df, column, [group]).where(F.col(group).isNotNull())
-    q = vals.groupBy(group).agg(F.count("v").alias("n"),
-                                F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    q = q.select(group, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                 F.col("q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = q.select("*", (F.col("q1") - 1.5 * iqr).alias("lf"), (F.col("q3") + 1.5 * iqr).alias("hf"))
-    joined = vals.join(fences.select(group, "lf", "hf"), group)
-    inside = (F.col("v") >= F.col("lf")) & (F.col("v") <= F.col("hf"))
-    wh = joined.groupBy(group).agg(F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
-                                   F.max(F.when(inside, F.col("v"))).alias("whisker_high"))
-    out = fences.join(wh, group)
-    return out.select(group, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low",
-                      "whisker_high").join(
-        joined.groupBy(group).agg(F.count_if(~inside).cast("bigint").alias("n_outliers")), group)
+    box = stored(_quartiles(vals, group), "quartiles")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("v").between(F.col("q1") - reach, F.col("q3") + reach)
+    return vals.join(box, group).groupBy(group, "q1", "median", "q3").agg(
+        F.count("v").alias("n"), F.min(F.when(inside, F.col("v"))).alias("whisker_low"),
+        F.max(F.when(inside, F.col("v"))).alias("whisker_high"), F.count_if(~inside).alias("n_outliers")) \
+        .select(group, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers")
 
 
 def letter_values(df: DataFrame, column: str, group: str) -> DataFrame:
@@ -174,14 +213,12 @@ def letter_values(df: DataFrame, column: str, group: str) -> DataFrame:
     for level in range(1, k_max + 1):
         p = 2.0 ** -(level + 1)
         probs += [p, 1 - p]
-    q = vals.groupBy(group).agg(F.count("v").alias("n"), F.percentile("v", probs).alias("q"))
-    depth = F.greatest(F.lit(1), F.floor(F.log2(F.col("n").cast("double"))) - 3)
-    lv = F.explode(F.sequence(F.lit(1), depth.cast("int"))).alias("level")
-    out = q.select(group, "q", lv)
-    p_low = F.pow(F.lit(2.0), -(F.col("level") + 1))
-    return out.select(group, F.col("level").cast("int"), p_low.alias("p_low"), (1 - p_low).alias("p_high"),
-                      F.element_at("q", 2 * F.col("level") - 1).alias("lower"),
-                      F.element_at("q", 2 * F.col("level")).alias("upper"))
+    depth = F.greatest(F.lit(1), F.floor(F.log2(F.count("v").cast("double"))) - 3)
+    depths = stored(vals.groupBy(group).agg(depth.cast("int").alias("depth")), "depths")
+    level = F.round(-F.log2(F.least("p", 1 - F.col("p")))).cast("int") - 1
+    return exact_quantiles(vals, "v", probs, group).withColumn("level", level).join(depths, group).where("level <= depth") \
+        .groupBy(group, "level").agg(F.min("p").alias("p_low"), F.max("p").alias("p_high"), F.min_by("v", "p").alias("lower"),
+                                     F.max_by("v", "p").alias("upper"))
 
 
 def grouped_percentiles(df: DataFrame, column: str, group: str, probs: list[float],
@@ -189,11 +226,9 @@ def grouped_percentiles(df: DataFrame, column: str, group: str, probs: list[floa
     """Percentiles per group (null group forms no group): exact with linear
     interpolation at p(m-1), or approximate with rank error about 1/accuracy."""
     vals = _values(df, column, [group]).where(F.col(group).isNotNull())
-    if approx:
-        agg = F.percentile_approx("v", probs, accuracy)
-    else:
-        agg = F.percentile("v", probs)
-    q = vals.groupBy(group).agg(agg.alias("q"))
+    if not approx:
+        return exact_quantiles(vals, "v", probs, group).withColumnRenamed("v", "value")
+    q = vals.groupBy(group).agg(F.percentile_approx("v", probs, accuracy).alias("q"))
     ps = F.array(*[F.lit(float(p)) for p in probs])
     return q.select(group, F.posexplode(ps).alias("idx", "p"), "q") \
         .select(group, "p", F.element_at("q", F.col("idx") + 1).alias("value"))
@@ -241,9 +276,9 @@ def summary_tiles(df: DataFrame, column: str) -> DataFrame:
     quartiles and max over non-null values, one metric per row."""
     v = clean_double(col(column)).cast("double")
     s = df.agg(F.count(F.lit(1)).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-               F.min(v).alias("min"), F.percentile(v, [0.25, 0.5, 0.75]).alias("q"), F.max(v).alias("max"))
-    metrics = [("count", F.col("count").cast("double")), ("mean", F.col("mean")), ("std", F.col("std")),
-               ("min", F.col("min")), ("q25", F.col("q")[0]), ("median", F.col("q")[1]),
-               ("q75", F.col("q")[2]), ("max", F.col("max"))]
+               F.min(v).alias("min"), F.max(v).alias("max"))
+    quartiles = [F.lit(q) for q in column_quantiles(df.select(v.alias("v")), ["v"], [0.25, 0.5, 0.75])["v"]]
+    metrics = [("count", F.col("count")), ("mean", F.col("mean")), ("std", F.col("std")), ("min", F.col("min")),
+               *zip(("q25", "median", "q75"), quartiles), ("max", F.col("max"))]
     rows = [F.struct(F.lit(m).alias("metric"), e.cast("double").alias("value")) for m, e in metrics]
     return s.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

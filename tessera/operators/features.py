@@ -8,10 +8,11 @@ aggregate; applying it is a projection or a join against a small code table.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import clean_double, quoted
+from tessera.operators.ordering import with_position
 
 
 def label_codes(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -20,8 +21,9 @@ def label_codes(df: DataFrame, columns: list[str]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), quoted(c).cast("string").alias("value"))
                       for c in columns])
     values = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return values.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    numbered = with_position(values, ["column_name", "value"], "place")
+    firsts = numbered.groupBy("column_name").agg(F.min("place").alias("first"))   # one row per column
+    return numbered.join(F.broadcast(firsts), "column_name").select("column_name", "value", (F.col("place") - F.col("first")).cast("int").alias("code"))
 
 
 def label_encode(df: DataFrame, columns: list[str], prefix: str = "le_") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import NUMERIC_TYPES, clean_double, col, quoted
+from tessera.operators.distributions import column_quantiles
 
 
 def fill_constant(df: DataFrame, values: dict) -> DataFrame:
@@ -38,8 +39,7 @@ def fill_mean(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def fill_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Nulls (and NaN) take the column median, interpolated for even counts."""
-    row = df.agg(*[F.percentile(clean_double(quoted(c)), 0.5).alias(c) for c in columns]).first()
-    return _fill_with(df, {c: row[c] for c in columns})
+    return _fill_with(df, {c: median for c, (median,) in column_quantiles(df, columns, [0.5]).items()})
 
 
 def column_modes(df: DataFrame, columns: list[str]) -> dict:

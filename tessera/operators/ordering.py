@@ -1,15 +1,14 @@
 """Order-dependent operators that stay distributed.
 
 A window with ``orderBy`` but no ``partitionBy`` moves a whole table into one
-task.  The helpers here instead split the ordering key into range buckets
-whose boundaries come from an approximate quantile pass over the leading key.
-Each bucket is windowed on its own, and a one-row-per-bucket summary (row
-count, last and first known values) is prefix-summed over the few buckets and
-broadcast back.  The summary has exactly one row per bucket, so its size is
-bounded by the bucket count, not by the data.
-
-Rows whose leading key ties stay in one bucket; the later keys only order rows
-inside it.
+task.  The helpers here instead let Spark's range partitioner deal the rows out
+in order.  Each range is windowed on its own, and a one-row-per-range summary
+(row count, last and first known values) is prefix-summed over the ranges and
+broadcast back.  The summary has exactly one row per range, so its size is
+bounded by the number of partitions, not by the data.
+
+All order keys take part in the partitioning, so a leading value that holds many
+rows is divided by the later keys.
 """
 
 from __future__ import annotations
@@ -21,84 +20,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import col, micros_to_ntz, ntz_micros, seeded_hash
+from tessera.sources.tables import stored
 
 _B = "__bucket"
+_PLACE = "__place"
 
 
-def _default_buckets(df: DataFrame) -> int:
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def in_order(df: DataFrame, order_by: list, n_buckets: int | None = None) -> DataFrame:
+    """``df`` dealt out by ``order_by``, nulls first: ``__bucket`` numbers the ranges
+    in order, and ``__place`` rises with the order inside each.
 
-
-def _numeric_key(c: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, T.TimestampNTZType):
-        return ntz_micros(c).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        # The first six bytes, right-padded, read as a number: non-decreasing in
-        # binary order, exact in a double; longer common prefixes share a bucket.
-        head = F.rpad(F.hex(F.substring(c.cast("binary"), 1, 6)), 12, "0")
-        return F.conv(head, 16, 10).cast("double")
-    if isinstance(dtype, T.BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
-
-def _search(lead: Column, second: Column | None, cuts: list[tuple], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi]: the number of cut points at or below the row's
-    (lead, second) key in lexicographic order.  A cut (v, None) means
-    "lead >= v"; a cut (v, s) means "lead == v and second >= s" or "lead > v"."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    v, sub = cuts[mid - 1]
-    below = lead < F.lit(v)
-    if sub is not None:
-        below = below | ((lead == F.lit(v)) & (second < F.lit(sub)))
-    return F.when(below, _search(lead, second, cuts, lo, mid - 1)) \
-        .otherwise(_search(lead, second, cuts, mid, hi))
-
-
-def range_bucket(df: DataFrame, order_by: list, n_buckets: int | None = None) -> Column:
-    """A bucket column, rising with the order key, from quantile boundaries.
-
-    Boundaries come from approximate quantiles of the leading key.  A leading
-    value that spans several boundaries (a hot value holding many rows) is
-    split further by quantiles of the second key among its rows, so heavy
-    ties never gather in one bucket when a second key orders them."""
-    n_buckets = n_buckets or _default_buckets(df)
-    if n_buckets <= 1:
-        return F.lit(0)
-    keys = [col(c) for c in order_by[:2]]
-    probe = df.select(*[k.alias(f"__o{i}") for i, k in enumerate(keys)])
-    types = [f.dataType for f in probe.schema.fields]
-    lead_num = _numeric_key(F.col("__o0"), types[0])
-    keyed = probe.select(lead_num.alias("__k")).where(F.col("__k").isNotNull())
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    raw_bounds = [b for b in keyed.stat.approxQuantile("__k", probs, 1.0 / (10 * n_buckets))
-                  if b is not None and not math.isnan(b)]
-    if not raw_bounds:
-        return F.lit(0)
-    counts: dict[float, int] = {}
-    for b in raw_bounds:
-        counts[b] = counts.get(b, 0) + 1
-    cuts: list[tuple] = []
-    second_num = None
-    if len(keys) > 1:
-        second_num = F.coalesce(_numeric_key(F.col("__o1"), types[1]), F.lit(float("-inf")))
-    for v in sorted(counts):
-        cuts.append((v, None))
-        if counts[v] > 1 and second_num is not None:
-            parts = counts[v] + 1
-            inner = probe.where(lead_num == F.lit(v)).select(second_num.alias("__s"))
-            subs = inner.stat.approxQuantile("__s", [i / parts for i in range(1, parts)], 1.0 / (10 * parts))
-            cuts += [(v, sb) for sb in sorted(set(x for x in subs if x is not None and not math.isnan(x)))]
-    lead_row = _numeric_key(keys[0], types[0])
-    second_row = None if len(keys) < 2 else F.coalesce(_numeric_key(keys[1], types[1]), F.lit(float("-inf")))
-    # Rows with a null leading key sort first, so they go to bucket 0.
-    return F.when(lead_row.isNull(), F.lit(0)).otherwise(_search(lead_row, second_row, cuts, 0, len(cuts)))
+    The rows are written once, because the partitioner samples anew for every
+    plan and would draw other boundaries.  Rows equal in all keys share a range.
+    """
+    keys = [col(c) for c in order_by]
+    dealt = df.repartitionByRange(n_buckets, *keys) if n_buckets else df.repartitionByRange(*keys)
+    # This id holds the partition above its 33 lower bits, and the row's place in them.
+    numbered = dealt.sortWithinPartitions(*keys).withColumn(_PLACE, F.monotonically_increasing_id())
+    return stored(numbered.withColumns({_B: F.shiftright(_PLACE, 33), _PLACE: F.col(_PLACE).bitwiseAND((1 << 33) - 1)}), "in-order")
 
 
 def _bucket_offsets(bucketed: DataFrame, aggs: list[Column]) -> DataFrame:
@@ -121,13 +60,9 @@ def with_position(df: DataFrame, order_by: list, name: str = "position",
     if partition_by:
         w = Window.partitionBy(*[col(c) for c in partition_by]).orderBy(*keys)
         return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-    bucketed = df.withColumn(_B, range_bucket(df, order_by, n_buckets))
-    offsets = _bucket_offsets(bucketed, []).select(_B, "__offset")
-    w = Window.partitionBy(_B).orderBy(*keys)
-    local = bucketed.withColumn("__local", F.row_number().over(w) - 1)
-    out = local.join(F.broadcast(offsets), _B)
-    return out.withColumn(name, (F.col("__offset") + F.col("__local")).cast("bigint")) \
-        .drop(_B, "__offset", "__local")
+    ordered = in_order(df, order_by, n_buckets)
+    offsets = _bucket_offsets(ordered, []).select(_B, "__offset")
+    return ordered.join(F.broadcast(offsets), _B).withColumn(name, F.col("__offset") + F.col(_PLACE)).drop(_B, _PLACE, "__offset")
 
 
 def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str = "forward",
@@ -140,8 +75,9 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
     values; leading gaps stay null, trailing gaps take the last value.
 
     With ``partition_by`` values never cross groups.  Without it the order
-    runs over the whole table: each bucket fills locally and takes what it
-    lacks from a broadcast summary of the other buckets.
+    runs over the whole table: each range fills locally and takes what it
+    lacks from a broadcast summary of the other ranges.  A table that comes
+    from ``in_order`` keeps that order and its two columns.
     """
     if method not in ("forward", "backward", "linear"):
         raise ValueError(f"unknown fill method {method!r}")
@@ -154,7 +90,8 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
         wn = _reversed(groups, keys)
         return _fill_columns(data, columns, method, wp, wn, carry=None).drop("__pos")
 
-    bucketed = df.withColumn(_B, range_bucket(df, order_by, n_buckets))
+    bucketed = df if _PLACE in df.columns else in_order(df, order_by, n_buckets)
+    keys = [F.col(_PLACE)]
     w = Window.partitionBy(_B).orderBy(*keys)
     aggs = []
     for c in columns:
@@ -182,7 +119,7 @@ def ordered_fill(df: DataFrame, order_by: list, columns: list[str], method: str
     wp = w.rowsBetween(Window.unboundedPreceding, 0)
     wn = _reversed([F.col(_B)], keys)
     out = _fill_columns(data, columns, method, wp, wn, carry=True)
-    own = set(carry.columns) | {"__lpos", "__pos"}
+    own = set(carry.columns) | {"__lpos", "__pos", _PLACE}
     return out.drop(*[c for c in out.columns if c in own and c not in df.columns])
 
 

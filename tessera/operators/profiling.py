@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import clean_double, is_missing, quoted, string_columns
+from tessera.operators.distributions import column_quantiles
+from tessera.operators.ordering import with_position
 
 
 def _floating(dtype) -> bool:
@@ -56,13 +58,13 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     for i, c in enumerate(columns):
         v = clean_double(quoted(c)).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(v).alias(f"hi{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     stats = df.agg(*aggs)
+    quartiles = column_quantiles(df, columns, [0.25, 0.5, 0.75])
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
                      F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("std"),
-                     F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                     F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
+                     F.col(f"lo{i}").alias("min"),
+                     *[F.lit(q).cast("double").alias(name) for name, q in zip(("q25", "q50", "q75"), quartiles[c])],
                      F.col(f"hi{i}").alias("max"))
             for i, c in enumerate(columns)]
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
@@ -135,12 +137,10 @@ def value_counts(df: DataFrame, column: str, name: str | None = None) -> DataFra
     rank by count descending then value."""
     name = name or column
     counts = df.where(quoted(column).isNotNull()).groupBy(quoted(column).alias(name)) \
-        .agg(F.count(F.lit(1)).alias("n"))
-    from pyspark.sql import Window
-    total = F.sum("n").over(Window.partitionBy())
-    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col(name)))
-    return counts.select(name, F.col("n").cast("bigint").alias("n"),
-                         (F.col("n") / total).alias("share"), rank.cast("int").alias("rank"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    ranked = with_position(counts, [F.col("n").desc(), quoted(name)], "rank")
+    total = ranked.agg(F.sum("n")).first()[0]
+    return ranked.select(quoted(name), "n", (F.col("n") / F.lit(total)).alias("share"), (F.col("rank") + 1).cast("int").alias("rank"))
 
 
 def duplicate_summary(df: DataFrame, table_name: str) -> DataFrame:

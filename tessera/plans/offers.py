@@ -17,9 +17,10 @@ from tessera.functions.columns import clean_double, strict_date, strict_midnight
 from tessera.operators import distributions as dist
 from tessera.operators import profiling as prof
 from tessera.operators.imputation import fill_constant, fill_from_column, fill_mode
-from tessera.operators.ordering import ordered_fill, sample_n, systematic_sample, with_position
+from tessera.operators.ordering import in_order, ordered_fill, sample_n, systematic_sample, with_position
 from tessera.operators.relational import concat_rows, head_tail, join_dimension, rows_at_max, top_n
 from tessera.plans.common import distinct_table, materialize, output_folder, raw
+from tessera.sources.tables import stored
 
 OFFERS = "policy_offers"
 
@@ -276,9 +277,10 @@ def clean_offer_rows(df: DataFrame) -> DataFrame:
     interpolates each date (dropping what stays empty), falls back from
     issued to offered premium, carries the billing method forward, fills the
     product type and the mean age, and derives two-digit year labels.
-    Ordered steps run over the whole table, bucket by bucket.
+    The rows are put in order once; ordered steps then run range by range.
     """
-    df = df.where(F.col("application_nr").isNotNull())
+    needed = {*CLEAN_COLUMNS, *OFFER_DATE_TEXT, "offered_nap", "quote_generated_at"} & set(df.columns)
+    df = in_order(df.where(F.col("application_nr").isNotNull()).select(*sorted(needed)), ["offer_id"])
     df = fill_constant(df, {"pmnt_freq_desc": DEFAULT_PAYMENT_FREQUENCY})
     for c in OFFER_DATE_TEXT:
         df = df.withColumn(f"__{c}", strict_midnight(c))
@@ -302,7 +304,7 @@ def clean_offers_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     """Run the cleaning job and write its outputs under ``out_dir``:
     ``quarantine`` (invalid date text), ``nulls_before`` / ``nulls_after``
     (column profiles) and ``cleaned`` (the result, which is returned)."""
-    source = offers(spark, data_dir)
+    source = stored(offers(spark, data_dir), "distinct-offers")
     invalid_dates(source).write.mode("errorifexists").parquet(os.path.join(out_dir, "quarantine"))
     prof.column_profile(source).write.mode("errorifexists").parquet(os.path.join(out_dir, "nulls_before"))
     cleaned_path = os.path.join(out_dir, "cleaned")

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.session import run_folder
+
 OFFERS_SCHEMA = T.StructType([
     T.StructField("offer_id", T.LongType()),
     T.StructField("application_nr", T.StringType()),
@@ -113,6 +115,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = T
     return df
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder that the whole cluster shares, and read it back.
+
+    Later steps read only the columns they need, know the table's true size, and
+    start from these files if an executor is lost."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def load(spark: SparkSession, path: str, fmt: str | None = None, schema=None, **options) -> DataFrame:
     """Load a table by path, picking the reader from the extension when ``fmt`` is absent."""
     if fmt is None:

@@ -4,8 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import distributions as dist
+from tessera.operators.distributions import column_quantiles, exact_quantiles
 from tessera.operators.imputation import knn_impute
 
 
@@ -97,3 +99,26 @@ def test_knn_impute_small(spark):
     # Row 5 has only c: nearest by c are 2 (5) and 1? (no c) -> donors with a: 2 (|3-5|), 3 (|3-7|).
     assert out.loc[5, "a"] == (2.0 + 9.0) / 2
     assert not out.isna().any().any()
+
+
+@pytest.mark.parametrize("ranges", ["1", "7"])
+def test_exact_quantiles_equal_numpy(spark, ranges):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", ranges)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rng = np.random.default_rng(5)
+        groups = {"hot": rng.normal(size=3000).round(1), "one": np.array([4.5]), "two": np.array([-1.0, 7.0]), "same": np.full(90, 3.0),
+                  "wild": np.array([-np.inf, 0, 1e308, np.inf, np.inf])}
+        df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+        probs = [0.0, 0.1, 0.25, 0.5, 2 / 3, 0.999, 1.0]
+        found = {(r.g, r.p): r.v for r in exact_quantiles(df, "v", probs, "g").collect()}
+        assert len(found) == len(groups) * len(probs)
+        for g, values in groups.items():
+            if g != "wild":
+                assert [found[g, p] for p in probs] == pytest.approx(np.quantile(values, probs))
+        assert found["wild", 0.5] == 1e308 and found["wild", 1.0] == np.inf
+        assert column_quantiles(df.where("g = 'two'").withColumn("w", F.lit(float("nan"))), ["v", "w"], [0.5]) == {"v": [3.0], "w": [None]}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -7,8 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.operators.ordering import (contiguous_folds, ordered_fill, sample_n, seeded_split, systematic_sample,
+from tessera.operators.features import label_codes
+from tessera.operators.ordering import (contiguous_folds, in_order, ordered_fill, sample_n, seeded_split, systematic_sample,
                                         with_position)
+from tessera.operators.profiling import value_counts
 
 
 def _rows(n=300, seed=1):
@@ -98,11 +100,28 @@ def test_position_on_text_key(spark):
 
 
 def test_hot_leading_value_is_split_by_second_key(spark):
-    from tessera.operators.ordering import range_bucket
     # A third of the rows share one leading value; the second key orders them.
     rows = [(5 if i % 3 == 0 else i, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "a long, b long")
-    buckets = df.withColumn("bk", range_bucket(df, ["a", "b"], 8)).groupBy("bk").count().collect()
-    assert max(r["count"] for r in buckets) < 1000
+    sizes = [r["count"] for r in in_order(df, ["a", "b"], 8).groupBy("__bucket").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 3000 / 8
     got = with_position(df, ["a", "b"], n_buckets=8).toPandas().sort_values(["a", "b"])
-    assert list(got.position) == list(range(3000))
+    assert list(got["position"]) == list(range(3000))
+
+
+def test_many_ranges_and_null_keys(spark):
+    """The plan stays the same however many ranges there are, and rows with null keys are divided too."""
+    rows = [(None if i % 2 else i, i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b long")
+    got = with_position(df, ["a", "b"], n_buckets=700).orderBy("position").collect()
+    assert [r.position for r in got] == list(range(2000))
+    assert [(r.a, r.b) for r in got] == sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+
+
+def test_codes_and_ranks_follow_value_order(spark):
+    rows = [(f"AP0123{i % 50:04d}", "x" if i % 3 else None) for i in range(400)] + [(None, "é")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    codes = {(r.column_name, r.value): r.code for r in label_codes(df, ["a", "b"]).collect()}
+    assert codes == {("b", "x"): 0, ("b", "é"): 1} | {("a", v): i for i, v in enumerate(sorted({a for a, _ in rows if a}))}
+    ranked = value_counts(df, "b").orderBy("rank").collect()
+    assert [(r.b, r.n, r["rank"]) for r in ranked] == [("x", 266, 1), ("é", 1, 2)] and ranked[0].share == 266 / 267
