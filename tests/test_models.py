@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tessera.operators import clustering as clu
+from tessera.operators.kernels import fit_svr_rff
 from tessera.operators import neighbours as nn
 from tessera.operators import trees
 from tessera.operators.regression import (lasso_from_moments, lasso_objective, moments, polynomial_fits,
@@ -197,3 +198,40 @@ def test_saved_unit_scores_without_refit(spark, small_dir, tmp_path):
     assert isinstance(PipelineModel.load(path), PipelineModel)
     with pytest.raises(Exception):
         marks.score_new_students(spark, small_dir, os.path.join(str(tmp_path), "missing"))
+
+
+def test_kmeans_settles_ties_and_refills_empty_clusters(spark):
+    # Rows midway between two clusters, many copies, and a far row that a poor start leaves without a cluster.
+    rows = [(i, float(v)) for i, v in enumerate([0.0] * 40 + [2.0] * 40 + [1.0] * 5 + [10.0] * 6 + [500.0])]
+    df = spark.createDataFrame(rows, "id long, a double")
+    for k in (2, 3, 4):
+        found = clu.kmeans(df, ["a"], k, seed=3).toPandas()
+        groups = found.groupby("cluster").a
+        means = groups.mean().to_numpy()
+        assert len(means) == k and list(groups.size()) == sorted(groups.size())
+        assert (np.abs(found.a.to_numpy()[:, None] - means).argmin(axis=1) == found.cluster).all()
+    assert clu.kmeans(df.where("a = 2"), ["a"], 2).select("cluster").distinct().count() == 1
+
+
+def test_support_vector_regression_reaches_the_least_objective(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(200, 2))
+    y = 20 * np.sin(x[:, 0]) + 3 * x[:, 1] + rng.standard_t(2, size=200)
+    df = spark.createDataFrame([(*map(float, p), float(t)) for p, t in zip(x, y)], "a double, b double, y double").repartition(3)
+    model = fit_svr_rff(df, ["a", "b"], "y", gamma=0.5, components=30, seed=1)
+    z = model.encode(x)
+
+    def objective(weights):
+        return weights[:-1] @ weights[:-1] / 2 + np.maximum(np.abs(y - z @ weights) - 0.1, 0).sum()
+
+    # Direct minimization by subgradient steps on the same random features.
+    weights, least = np.zeros(31), np.inf
+    for step in range(60_000):
+        error = y - z @ weights
+        slope = np.r_[weights[:-1], 0] - np.where(np.abs(error) > 0.1, np.sign(error), 0) @ z
+        weights = weights - slope / np.linalg.norm(slope) * 3 / np.sqrt(step + 1)
+        least = min(least, objective(weights))
+    reached = objective(np.r_[model.coef, model.intercept])
+    assert reached <= least * 1.002
+    scored = model.transform(df).toPandas()
+    assert np.allclose(scored.prediction, model.encode(scored[["a", "b"]].to_numpy()) @ np.r_[model.coef, model.intercept])
