@@ -32,6 +32,17 @@ def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: st
     return left.select(*lsel).join(right.select(*rsel), on, how)
 
 
+def align_tables(left: DataFrame, right: DataFrame, on: list[str], flags: tuple[str, str],
+                 suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Two tables side by side: one row per match, and one per row that only one side has.
+
+    The other side's columns are then null, and ``flags`` names a boolean column for
+    each side that tells whether it has the row.  Null keys match nothing."""
+    marked = [t.withColumn(flag, F.lit(True)) for t, flag in zip((left, right), flags)]
+    joined = join_with_suffixes(*marked, on, "full_outer", suffixes)
+    return joined.withColumns({flag: F.coalesce(quoted(flag), F.lit(False)) for flag in flags})
+
+
 def rows_at_max(df: DataFrame, column: str) -> DataFrame:
     """All rows tied at the greatest non-null value of ``column``; none when all null."""
     top = df.agg(F.max(col(column)).alias("__m"))

@@ -18,7 +18,7 @@ from tessera.operators import distributions as dist
 from tessera.operators import profiling as prof
 from tessera.operators.imputation import fill_constant, fill_from_column, fill_mode
 from tessera.operators.ordering import in_order, ordered_fill, sample_n, systematic_sample, with_position
-from tessera.operators.relational import concat_rows, head_tail, join_dimension, rows_at_max, top_n
+from tessera.operators.relational import align_tables, concat_rows, head_tail, join_dimension, rows_at_max, top_n
 from tessera.plans.common import distinct_table, materialize, output_folder, raw
 from tessera.sources.tables import stored
 
@@ -373,6 +373,57 @@ def offers_k_sweep(spark: SparkSession, data_dir: str, seed: int = 50) -> DataFr
     return k_sweep(rows, "offer_id", z, SWEEP_KS, seed)
 
 
+# ----- sales and policies ---------------------------------------------------------
+
+def partner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner master data beside sales figures: shows partners that never sold, and
+    sellers that master data lacks.  Sales are summed per partner before they are aligned."""
+    nap = clean_double("offered_nap")
+    sales = offers(spark, data_dir).groupBy("partner_id").agg(
+        F.count("*").alias("n_offers"), F.coalesce(F.sum(nap), F.lit(0.0)).alias("offered_nap_sum"),
+        F.max("quote_generated_at").alias("last_quote_at"))
+    master = partners(spark, data_dir).select("partner_id", "partner_name", "channel", "region", "is_active")
+    return align_tables(master, sales, ["partner_id"], ("in_partners", "in_offers")) \
+        .select("partner_id", "partner_name", "channel", "region", "is_active", "n_offers", "offered_nap_sum", "last_quote_at",
+                "in_partners", "in_offers")
+
+
+def application_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per application: its quotes, the change of premium from first to last quote, and whether it was issued.
+
+    First and last quote come from one aggregate, whatever order the offers arrived in."""
+    rows = distinct_table(spark, data_dir, OFFERS, where=F.col("application_nr").isNotNull())
+    quote = F.struct("quote_generated_at", "offer_id", "offered_nap", "offer_stat_desc")
+    found = rows.groupBy("application_nr").agg(
+        F.count("*").alias("n_offers"), F.min(quote).alias("first"), F.max(quote).alias("last"),
+        F.coalesce(F.max(F.col("offer_stat_desc") == "Issued"), F.lit(False)).alias("ever_issued"))
+    return found.select("application_nr", "n_offers", F.col("first.offer_id").alias("first_offer_id"), F.col("last.offer_id").alias("last_offer_id"),
+                        F.col("last.offer_stat_desc").alias("last_status"), "ever_issued",
+                        (clean_double("last.offered_nap") - clean_double("first.offered_nap")).alias("nap_change"))
+
+
+def premium_in_force(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Issued policies and their annual premium in force on the first day of each month, per product type.
+
+    Issued offers without two valid dates can't be placed in time; they are written to
+    ``left_out`` under ``out_dir``.  Policies with the same months are added up first, so
+    the months are listed per span, not per policy."""
+    issued = distinct_table(spark, data_dir, OFFERS, where=F.col("offer_stat_desc") == "Issued") \
+        .select("offer_id", "application_nr", *OFFER_DATE_TEXT, F.coalesce("product_type", F.lit(DEFAULT_PRODUCT_TYPE)).alias("product_type"),
+                F.coalesce(clean_double("issued_nap"), clean_double("offered_nap"), F.lit(0.0)).alias("nap"),
+                *[strict_date(c).alias(f"__{c}") for c in OFFER_DATE_TEXT])
+    dated = F.col("__effective_date").isNotNull() & F.col("__paid_to_date").isNotNull()
+    folder = output_folder(spark, "premium_in_force", out_dir)
+    issued.where(~dated).select("offer_id", "application_nr", *OFFER_DATE_TEXT).write.mode("errorifexists").parquet(os.path.join(folder, "left_out"))
+    # The first month start on or after the first day, and the last one before the end.
+    first = F.trunc(F.date_add(F.last_day(F.date_sub("__effective_date", 1)), 1), "month")
+    last = F.trunc(F.date_sub("__paid_to_date", 1), "month")
+    spans = issued.where(dated).groupBy("product_type", first.alias("first"), last.alias("last")) \
+        .agg(F.count("*").alias("n"), F.sum("nap").alias("nap")).where("first <= last")
+    return spans.select("product_type", "n", "nap", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month_start")) \
+        .groupBy("month_start", "product_type").agg(F.sum("n").alias("n_policies"), F.sum("nap").alias("annual_premium"))
+
+
 # ----- data-quality checks ------------------------------------------------------
 
 def offers_channel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

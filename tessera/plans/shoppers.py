@@ -158,6 +158,30 @@ def segment_shoppers(spark: SparkSession, data_dir: str, k: int = 4, seed: int =
                       F.col("cluster").cast("int"))
 
 
+def describe_segments(rows: DataFrame, texts: list[str], figures: list[str], segment: str = "cluster") -> DataFrame:
+    """Per segment and feature: the segment's size, its mean, the mean over all rows, and
+    for each of ``texts`` (whose codes are averaged) the segment's most frequent text.
+
+    Ties go to the first text in binary order.  Texts are counted per value before they are ranked."""
+    codes = {**{c: f"le_{c}" for c in texts}, **{c: c for c in figures}}
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(code).cast("double").alias("number"),
+                               (F.col(c) if c in texts else F.lit(None)).cast("string").alias("text")) for c, code in codes.items()])
+    long = rows.select(segment, F.explode(cells).alias("cell")).select(segment, "cell.*")
+    # Of a figure every value counts under one null text.
+    counts = long.groupBy(segment, "feature", "text").agg(F.count("*").alias("n"), F.sum("number").alias("total"))
+    overall = counts.groupBy("feature").agg((F.sum("total") / F.sum("n")).alias("overall_mean"))
+    return counts.groupBy(segment, "feature").agg(
+        F.sum("n").alias("n_customers"), (F.sum("total") / F.sum("n")).alias("mean"),
+        F.min_by("text", F.struct(-F.col("n"), F.col("text"))).alias("top_value")) \
+        .join(overall, "feature").select(segment, "feature", "n_customers", "mean", "overall_mean", "top_value")
+
+
+def shopper_segment_profile(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 50) -> DataFrame:
+    """What sets each shopper segment apart: its size, averages and most common categories beside the whole."""
+    rows, features = segment_features(spark, data_dir)
+    return describe_segments(clu.kmeans(rows, features, k, seed), DEMOGRAPHICS, SEGMENT_FIGURES)
+
+
 def k_sweep(rows: DataFrame, key: str, features: list[str], ks: list[int], seed: int,
             parallelism: int = 4) -> DataFrame:
     """wcss and exact silhouette of a seeded k-means for each k in ``ks``; the
@@ -205,10 +229,7 @@ def segment_budgets(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
     indicators = [c for c in df.columns if c.startswith("occupation_")]
     feats = BUDGET_FIGURES + indicators
     df = materialize(df.withColumns({c: F.col(c).cast("double") for c in indicators}))
-    out = clu.kmeans(df, feats, k, seed)
-    # Larger segment first.
-    out = out.withColumn("cluster", (F.lit(k - 1) - F.col("cluster")).cast("int"))
-    return out.select("customer_id", "mail", "cluster")
+    return clu.kmeans(df, feats, k, seed, largest_first=True).select("customer_id", "mail", "cluster")
 
 
 def shoppers_knn_impute(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ however many markets the table grows to.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -135,6 +136,25 @@ def refinance_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.equal_bins(raw(spark, data_dir, WEEKLY), "refinance", 10, "right")
 
 
+def automatic_bins(df: DataFrame, column: str) -> int:
+    """A bin count for the finite values of ``column``: the larger of Sturges' and the
+    Freedman-Diaconis rule, which suits skewed values; 1 for an empty column."""
+    m, low, high = df.agg(F.count(column), F.min(column), F.max(column)).first()
+    if not m:
+        return 1
+    q1, q3 = dist.column_quantiles(df, [column], [0.25, 0.75])[column]
+    by_spread = (high - low) * m ** (1 / 3) / (2 * (q3 - q1)) if q3 > q1 else 0
+    return math.ceil(max(math.log2(m) + 1, by_spread))
+
+
+def refinance_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """Refinance counts in the report's ``bins`` equal bins, and in automatically chosen ones."""
+    rows = raw(spark, data_dir, WEEKLY).select("refinance").where(F.abs("refinance") < float("inf"))
+    choices = {"report": bins, "auto": automatic_bins(rows, "refinance")}
+    parts = [dist.equal_bins(rows, "refinance", k).select(F.lit(name).alias("binning"), "bin", "lower", "upper", "count") for name, k in choices.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def refinance_formatted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refinance weeks sorted by value (largest first), shown to two decimals."""
     df = weekly(spark, data_dir, has_refinance()).select(*KEY, "refinance")
