@@ -6,6 +6,8 @@ whether its inputs have drifted away from those it was trained on.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,19 +23,23 @@ from tessera.sources.text import write_csv
 RATE_CHANGES = [-1.0, -0.5, 0.0, 0.5, 1.0]
 
 
-def tested_years(rows: DataFrame, seed: int = 42, latest_only: bool = False) -> DataFrame:
+def tested_years(rows: DataFrame, seed: int = 42, latest_only: bool = False, parallelism: int = 2) -> DataFrame:
     """Each labelled row of a year that has earlier years, predicted by a forest trained on
-    those earlier years alone: the row with ``test_year``, ``n_train`` and ``predicted``."""
+    those earlier years alone: the row with ``test_year``, ``n_train`` and ``predicted``.
+
+    ``parallelism`` forests are trained at a time; the driver holds their nodes."""
     dated = materialize(rows.withColumn("test_year", F.year("week_date")))
     sizes = {r.test_year: r["count"] for r in dated.groupBy("test_year").count().collect()}
-    years = sorted(sizes)[1:]
-    tested = dated.where(F.lit(False)).withColumns({"n_train": F.lit(0).cast("bigint"), "predicted": F.lit(0.0)})
-    for year in years[-1:] if latest_only else years:
+
+    def test(year: int) -> DataFrame:
         unit = fit_forecast_unit(dated.where(F.col("test_year") < year), seed)
-        scored = score_with_unit(unit, dated.where(F.col("test_year") == year), "predicted")
         earlier = sum(n for y, n in sizes.items() if y < year)
-        tested = tested.unionByName(scored.withColumn("n_train", F.lit(earlier).cast("bigint")))
-    return tested
+        return score_with_unit(unit, dated.where(F.col("test_year") == year), "predicted").withColumn("n_train", F.lit(earlier).cast("bigint"))
+
+    none = dated.where(F.lit(False)).withColumns({"predicted": F.lit(0.0), "n_train": F.lit(0).cast("bigint")})
+    years = sorted(sizes)[1:]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return reduce(DataFrame.unionByName, pool.map(test, years[-1:] if latest_only else years), none)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,18 +123,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def load(spark: SparkSession, path: str, fmt: str | None = None, schema=None, **options) -> DataFrame:
-    """Load a table by path, picking the reader from the extension when ``fmt`` is absent."""
-    if fmt is None:
-        ext = os.path.splitext(path.rstrip("/"))[1].lower().lstrip(".")
-        fmt = {"csv": "csv", "txt": "csv", "json": "json", "orc": "orc"}.get(ext, "parquet")
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load(path)
