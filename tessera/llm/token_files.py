@@ -71,6 +71,9 @@ class WordEncoder:
         self.by_word = whole == [i for ids in self._ids(words) for i in ids]
         letters = " ".join(ascii_uppercase)
         self.fold_case = self._ids([letters]) == self._ids([letters.lower()])
+        # Added tokens are found before letters lose their case, so words with their text share no ids.
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = f"(?i){'|'.join(added)}" if added else None
         self._forget()
 
     def _forget(self) -> None:
@@ -121,6 +124,19 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (first row, ids of some rows in one array, number of ids of each of them)."""
+        at = 0
+        if self.by_word and self.added:
+            holds = pc.fill_null(pc.match_substring_regex(texts, self.added), False)
+            for row in np.flatnonzero(holds.to_numpy(zero_copy_only=False)).tolist():
+                for first, ids, counts in self._encode(texts.slice(at, row - at)):
+                    yield at + first, ids, counts
+                ids = np.array(self._ids([texts[row].as_py()])[0], np.uint32)
+                yield row, ids, np.array([len(ids)], np.int64)
+                at = row + 1
+        for first, ids, counts in self._encode(texts.slice(at)):
+            yield at + first, ids, counts
+
+    def _encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         if not self.by_word:
             for first in range(0, len(texts), 64):
                 found = self._ids([t or "" for t in texts.slice(first, 64).to_pylist()])
@@ -158,23 +174,24 @@ def _with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> np.ndarray:
     return np.insert(ids, np.cumsum(counts), end_id)
 
 
-_RAW = "part int, block int, first_in_part bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
+_RAW = "part int, block int, first_in_part bigint, doc_ids array<bigint>, doc_tokens array<bigint>, id_bytes int, ids binary"
 
 
 def _raw_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """Blocks of neighbouring documents with plain 32-bit ids."""
+    """Blocks of neighbouring documents with plain ids, of 16 bits if all of a block's ids fit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(tokenizer_path), TaskContext.get().partitionId()
         block, before, docs_in, counts_in, ids_in = 0, 0, [], [], []
 
         def flush() -> pa.RecordBatch:
             doc_ids, ids = pa.concat_arrays(docs_in), np.concatenate(ids_in)
+            ids = ids.astype(np.uint16 if ids.max() < 1 << 16 else np.uint32)
             return pa.RecordBatch.from_pylist([{
                 "part": part, "block": block, "first_in_part": before, "doc_ids": doc_ids.to_pylist(),
-                "doc_tokens": np.concatenate(counts_in).tolist(), "ids": ids.tobytes()}], schema=schema)
+                "doc_tokens": np.concatenate(counts_in).tolist(), "id_bytes": ids.itemsize, "ids": ids.tobytes()}], schema=schema)
 
         schema = pa.schema([("part", pa.int32()), ("block", pa.int32()), ("first_in_part", pa.int64()),
-                            ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("ids", pa.binary())])
+                            ("doc_ids", pa.list_(pa.int64())), ("doc_tokens", pa.list_(pa.int64())), ("id_bytes", pa.int32()), ("ids", pa.binary())])
         held = 0
         for batch in batches:
             for first, ids, counts in encoder.encode(batch.column(1)):
@@ -196,15 +213,15 @@ def _id_counts(raw: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32))
+            for width, ids in zip(batch["id_bytes"].to_pylist(), batch["ids"]):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), f"u{width}"))
                 small, large = sorted((total, found), key=len)
                 total = large.copy()
                 total[:len(small)] += small
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["id", "n"])
 
-    rows = raw.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    rows = raw.select("id_bytes", "ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(int(rows["id"].max()) + 1 if len(rows) else 1, np.int64)
     counts[rows["id"].to_numpy(int)] = rows["n"].to_numpy(np.int64)
     return counts
@@ -223,14 +240,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, i
     counts = _id_counts(raw)
     lengths = huffman.code_lengths(counts, max(16, len(counts).bit_length() + 2))
     code = huffman.codes(lengths)
-    sizes = raw.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("bigint").alias("n")).orderBy("part").collect()
+    sizes = raw.groupBy("part").agg(F.sum(F.octet_length("ids") / F.col("id_bytes")).cast("bigint").alias("n")).orderBy("part").collect()
     starts = dict(zip((r["part"] for r in sizes), np.concatenate([[0], np.cumsum([r["n"] for r in sizes])]).tolist()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                bits, checkpoints = huffman.encode(np.frombuffer(row["ids"][0].as_buffer(), np.uint32), lengths, code)
+                bits, checkpoints = huffman.encode(np.frombuffer(row["ids"][0].as_buffer(), f"u{row['id_bytes'][0]}"), lengths, code)
                 first = starts[row["part"][0].as_py()] + row["first_in_part"][0].as_py()
                 yield pa.RecordBatch.from_arrays(
                     [row["part"], row["block"], pa.array([first]), row["doc_ids"], row["doc_tokens"], pa.array([bits]),

@@ -10,7 +10,7 @@ from tessera.llm.token_files import WordEncoder
 
 # Made-up pieces that meet in odd ways: case, final marks, apostrophes, digits, other scripts, white space.
 PIECES = ["The", "the", "THE", "\u0130", "\u00df", "\u00e9", "e\u0301", "\u65e5\u672c", "\u2014", "12", "3a", "'s", "'S", "'", ".", ",",
-          "!?", "...", ";", "-", "<|endoftext|>", "<|", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u0301", "\x00", "\x1c", "\x85"]
+          "!?", "...", ";", "-", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u0301", "\x00", "\x1c", "\x85"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
