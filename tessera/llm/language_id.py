@@ -122,9 +122,17 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "lan
     there is no network and no language."""
     size = F.char_length(text_column)
     place = F.pmod(F.xxhash64(F.lit(1), key_column), F.greatest(size - F.lit(WINDOW // 2), F.lit(0)) + 1)
-    sample = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")) \
-        .select(F.xxhash64(key_column).alias("order"), F.substring(text_column, place + 1, F.lit(WINDOW)).alias("window"),
-                F.col(label_column).alias("label")).orderBy("order", "window", "label").limit(rows).toPandas()
+    named = labelled.where(F.col(label_column).isNotNull())
+    candidates = named.withColumn("__order", F.xxhash64(key_column)).where(F.col(text_column).rlike(r"\p{L}")) \
+        .select(F.col("__order").alias("order"), F.substring(text_column, place + 1, F.lit(WINDOW)).alias("window"), F.col(label_column).alias("label"))
+    # Only hashes below a bound that about twice the wanted rows meet leave the tasks; more if many texts have no letter.
+    share = 2 * rows / max(named.count(), 1)
+    while True:
+        bound = min(int(share * 2 ** 64), 2 ** 64 - 1) - 2 ** 63
+        sample = candidates.where(F.col("order") <= bound).orderBy("order", "window", "label").limit(rows).toPandas()
+        if len(sample) == rows or share >= 1:
+            break
+        share *= 8
     if sample.empty:
         return None, []
     classes, labels = np.unique(sample["label"].to_numpy(str), return_inverse=True)
