@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import quoted
+from tessera.operators.regression import ConvergenceError
 from tessera.sources.tables import stored
 
 # Step lengths tried along each Newton direction.
@@ -30,10 +31,6 @@ _LENGTHS = 0.5 ** np.arange(12)
 MAX_STEPS = 200
 
 
-class ConvergenceError(RuntimeError):
-    """A fit did not reach its minimum."""
-
-
 class FourierSVR:
     """A fitted approximate kernel SVR; scoring is a column expression."""
 

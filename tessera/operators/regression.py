@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from tessera.functions.columns import MACHINE_EPSILON, quoted
 
 
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its minimum."""
+
+
 @dataclass
 class Moments:
     """Sufficient statistics of a linear fit over n rows."""
@@ -108,7 +112,8 @@ def ridge_from_moments(m: Moments, features: list[str], alpha: float) -> LinearF
 def lasso_from_moments(m: Moments, features: list[str], alpha: float, tol: float = 1e-13,
                        max_sweeps: int = 100000) -> LinearFit:
     """Minimize RSS / (2n) + alpha * |w|_1 with an unpenalized intercept, by
-    cyclic coordinate descent on the covariance matrix."""
+    cyclic coordinate descent on the covariance matrix.  Raises ``ConvergenceError``
+    if the weights are no minimum after ``max_sweeps``."""
     g, c = m.cov_xx, m.cov_xy
     p = len(features)
     w = np.zeros(p)
@@ -123,6 +128,11 @@ def lasso_from_moments(m: Moments, features: list[str], alpha: float, tol: float
             w[j] = new
         if biggest <= tol * (1.0 + np.sqrt(max(m.var_y, 0.0))):
             break
+    else:
+        # At the minimum no feature's slope exceeds the penalty.
+        excess = (np.abs(c - g @ w) - alpha) / np.sqrt(np.maximum(np.diag(g), 1e-300))
+        if excess[np.diag(g) > 0].max(initial=0.0) > 1e-6 * (1.0 + np.sqrt(max(m.var_y, 0.0))):
+            raise ConvergenceError(f"lasso did not converge in {max_sweeps} sweeps")
     return LinearFit(features, w, m.mean_y - float(w @ m.mean_x))
 
 

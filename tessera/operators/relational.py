@@ -105,18 +105,10 @@ def concat_rows(frames: list[DataFrame], order_by: list[str], source: str = "sou
     return out
 
 
-# Largest dimension table sent whole to every task; beyond it a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join a fact table to a dimension table.
 
-    The dimension is broadcast only after counting it: up to ``max_rows``
-    rows every task gets a copy and the fact side is never shuffled, so a hot
-    key on the fact side costs nothing extra.  A larger dimension takes a
-    shuffle join, where adaptive execution splits skewed partitions."""
-    n = dim.limit(max_rows + 1).count()
-    side = F.broadcast(dim) if n <= max_rows else dim
-    return fact.join(side, on, how)
+    Spark decides by the dimension's size in bytes: a small one is sent to every task,
+    so a hot key costs nothing extra; a large one takes a shuffle join, where adaptive
+    execution splits skewed partitions."""
+    return fact.join(dim, on, how)

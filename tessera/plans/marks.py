@@ -127,8 +127,8 @@ def marks_knn_job(spark: SparkSession, data_dir: str, k: int = 2, out_dir: str |
     """Test marks predicted from the two nearest training students, exported
     as a header-first actual-versus-predicted file."""
     scored = knn_test_neighbours(spark, data_dir, k)
-    out = scored.select(KEY, *FEATURES, F.col(TARGET).cast("double").alias("actual"),
-                        nn.mean_of_first(F.col("neighbours"), k).alias("predicted"))
+    out = materialize(scored.select(KEY, *FEATURES, F.col(TARGET).cast("double").alias("actual"),
+                                    nn.mean_of_first(F.col("neighbours"), k).alias("predicted")))
     path = os.path.join(output_folder(spark, "marks_knn_job", out_dir), "actual_vs_predicted")
     write_csv(out.orderBy(KEY), path)
     return out

@@ -432,8 +432,8 @@ def offers_channel_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     channel than the partner master data.
 
     The hand-keyed marker is the cleaning job's segmentation input; this
-    report shows how far it can be trusted before it is used.  The master
-    table is broadcast after a size check, and the per-partner counts are
+    report shows how far it can be trusted before it is used.  The small
+    master table is sent to every task, and the per-partner counts are
     partial aggregates, so the dominant partner never gathers in one task."""
     df = offers(spark, data_dir).select("offer_id", "partner_id", "partner_marker")
     master = partners(spark, data_dir).select("partner_id", "channel")
