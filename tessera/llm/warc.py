@@ -80,8 +80,13 @@ def unchunked(data: bytes) -> bytes:
     return b"".join(parts) if parts else data
 
 
+# How to undo each content encoding that can be undone.
+UNPACK = {"": bytes, "identity": bytes, "gzip": gzip.decompress, "x-gzip": gzip.decompress, "deflate": zlib.decompress}
+
+
 def payload_text(response: Response) -> str | None:
-    """The plain text of an HTML or text payload; None for other kinds."""
+    """The plain text of an HTML or text payload; None for other kinds and for
+    payloads that are broken or packed in an unknown way."""
     kind = field(response.http_headers, "Content-Type", "text/html").lower()
     if not re.match(r"text/|application/xhtml", kind):
         return None
@@ -89,9 +94,9 @@ def payload_text(response: Response) -> str | None:
     if field(response.http_headers, "Transfer-Encoding").lower() == "chunked":
         data = unchunked(data)
     try:
-        packing = field(response.http_headers, "Content-Encoding").lower()
-        data = gzip.decompress(data) if packing == "gzip" else zlib.decompress(data) if packing == "deflate" else data
-    except (OSError, EOFError, zlib.error):
+        for packing in reversed(field(response.http_headers, "Content-Encoding").lower().split(",")):
+            data = UNPACK[packing.strip()](data)
+    except (KeyError, OSError, EOFError, zlib.error):
         return None
     named = re.search(r"charset=[\"']?([\w-]+)", kind) or re.search(r"<meta[^>]+charset=[\"']?([\w-]+)", data[:2048].decode("latin-1"), re.I)
     try:
@@ -117,9 +122,8 @@ def derived_id(source: str, kind: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
 
 
-def derive(record: bytes) -> Iterator[tuple[str, str, bytes, str | None]]:
+def derive(response: Response) -> Iterator[tuple[str, str, bytes, str | None]]:
     """(type, identifier, record, text) of the metadata and conversion records of a response."""
-    response = parse_response(record)
     source = field(response.headers, "WARC-Record-ID")
     kept = [(n, v) for n in ("WARC-Target-URI", "WARC-Date") if (v := field(response.headers, n))]
     text = payload_text(response)
@@ -158,9 +162,9 @@ def derivatives(responses: DataFrame, id_column: str, record_column: str = "reco
                 out = []
                 for i, record in enumerate(batch.column(1).slice(first, 256).to_pylist(), first):
                     try:
-                        made = list(derive(record or b""))
-                        headers = parse_response(record).headers
-                        shared = [field(headers, n) or None for n in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest")]
+                        response = parse_response(record or b"")
+                        made = list(derive(response))
+                        shared = [field(response.headers, n) or None for n in ("WARC-Record-ID", "WARC-Target-URI", "WARC-Payload-Digest")]
                         out += [(i, kind, new, *shared, text, data, None) for kind, new, data, text in made]
                     except ValueError as error:
                         out.append((i, *[None] * 7, str(error)))
