@@ -71,22 +71,37 @@ def labelled_page(rng: random.Random) -> list[tuple[Block, int]]:
                                               "<div>{}</div>", "<figcaption>{}</figcaption>"]).format(f"\x01{words(1, 90)}")
 
     inside = [f"<h1>\x01{words(2, 12)}</h1>"] * (rng.random() < 0.8) + [article_block() for _ in range(rng.randint(1, 9))]
+    if len(inside) % 3 == 0 and "<h1>" in inside[0]:
+        inside[0] = f"<header>{inside[0]}</header>"
     if rng.random() < 0.5:
         inside.insert(rng.randint(1, len(inside)), part(rng.choice([ASIDES, FORMS, COMMENTS, MENUS])))
     before = [part(rng.choice([MENUS, HEADERS, ASIDES, FORMS])) for _ in range(rng.randint(0, 4))]
     after = [part(rng.choice([FOOTERS, ASIDES, COMMENTS, MENUS, FORMS])) for _ in range(rng.randint(0, 4))]
     article = rng.choice(ARTICLES).format("".join(inside))
+    if inside[0].startswith("<header>") and "<article>" not in article:
+        article = f"<article>{article}</article>"
     if article.startswith("<h1>") or rng.random() < 0.2:
         article = f'<div class="{rng.choice(["container", "wrapper", "page", "row"])}">{article}</div>'
     page = f"<html><head><title>{words(2, 9)}</title></head><body>{''.join(before)}{article}{''.join(after)}</body></html>"
     return [(b._replace(text=b.text.replace("\x01", "")), int("\x01" in b.text)) for b in leaf_blocks(page)]
 
 
+# Names that tell what a page or an article has, not what part it is, such as "has-sidebar" or "comments-open".
+STATES = re.compile(r"\b(?:\w+-)?(?:has|with|without|no)-[\w-]+|\b[\w-]+-(?:enabled|disabled|open|closed)\b")
+PARTS = {"article", "main", "nav", "header", "footer", "aside"}
+
+
 def path_features(path: tuple[tuple[str, str], ...]) -> set[str]:
-    """Tags and names of the ancestors, and the tag right above the text."""
+    """Tags and names of the ancestors, and the tag right above the text.
+
+    Names of the whole page say nothing about a part of it, and a form around
+    parts of a page is no form to fill in."""
+    inner = [i for i, (tag, _) in enumerate(path) if tag in PARTS]
+    path = tuple((tag, "" if tag in ("html", "body") else names) for i, (tag, names) in enumerate(path)
+                 if tag != "form" or not inner or i > inner[0])
     found = {f"tag {tag}" for tag, _ in path} | {f"in {path[-1][0] if path else ''}"}
     for _, names in path:
-        for word in re.findall("[a-z]+", names):
+        for word in re.findall("[a-z]+", STATES.sub("", names)):
             found |= {f"name {word}", f"name {word[:4]}*"}
     return found
 

@@ -149,3 +149,24 @@ def test_derived_records_refer_to_their_source(spark):
     assert "payload-digest-agrees: true" in about and f"source-WARC-Payload-Digest: {warc.digest(page)}" in about
     assert next(r.record_id for r in made if r.warc_type == "conversion") in about
     assert warc.derivatives(frame.where(F.lit(False)), "page_id").count() == 0
+
+
+@pytest.mark.parametrize("packing, pack", [("br", lambda data: b"\x8b" + data), ("gzip, br", gzip.compress), ("deflate, gzip", lambda data: gzip.compress(zlib.compress(data)))])
+def test_only_known_content_encodings_are_converted(packing, pack):
+    made = warc.Response([], "HTTP/1.1 200 OK", [("Content-Type", "text/html"), ("Content-Encoding", packing)], pack(b"<p>text</p>"))
+    assert warc.payload_text(made) == ("text" if packing == "deflate, gzip" else None)
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{menu}<article>{text}</article>{rest}</body>",
+    "<body>{menu}<div class='content-with-sidebar'><article>{text}</article></div>{rest}</body>",
+    "<body><form action='/'>{menu}<article>{text}</article>{rest}</form></body>",
+    "<body>{menu}<article class='post share-enabled comments-open'>{text}</article>{rest}</body>",
+    "<body>{menu}<article><header><h1>A headline of some words</h1></header>{text}</article>{rest}</body>",
+])
+def test_names_around_an_article_do_not_hide_it(page):
+    text = "".join(f"<p>This is sentence number {i} of an article, made up for the test.</p>" for i in range(4))
+    blocks = html_extraction.leaf_blocks(page.format(
+        menu="<nav><a href='/'>Home</a></nav>", text=text, rest="<div class='comments'><p>Nice one!</p></div><footer>(c) me</footer>"))
+    kept = [b.text for b, label in zip(blocks, html_extraction.label_blocks(html_extraction.default_field(), blocks)) if label]
+    assert kept == [b.text for b in blocks if "article" in [tag for tag, _ in b.path]]
