@@ -18,8 +18,9 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import quoted
@@ -32,33 +33,20 @@ MAX_STEPS = 200
 
 
 class FourierSVR:
-    """A fitted approximate kernel SVR; scoring is a column expression."""
+    """A fitted approximate kernel SVR."""
 
     def __init__(self, features, w, b, coef, intercept):
         self.features, self.w, self.b = features, w, b
         self.coef, self.intercept = coef, intercept
 
-    def feature_columns(self) -> list[Column]:
-        d = len(self.b)
-        scale = math.sqrt(2.0 / d)
-        cols = []
-        for j in range(d):
-            arg = F.lit(float(self.b[j]))
-            for i, f in enumerate(self.features):
-                arg = arg + F.lit(float(self.w[j, i])) * quoted(f).cast("double")
-            cols.append((F.lit(scale) * F.cos(arg)).alias(f"__rff{j}"))
-        return cols
-
-    def prediction(self) -> Column:
-        out = F.lit(float(self.intercept))
-        for j, c in enumerate(self.coef):
-            out = out + F.lit(float(c)) * F.col(f"__rff{j}")
-        return out
-
     def transform(self, df: DataFrame, name: str = "prediction") -> DataFrame:
-        z = df.select("*", *self.feature_columns())
-        return z.withColumn(name, self.prediction()).drop(*[f"__rff{j}" for j in range(len(self.b))])
+        """``df`` with its predictions; null where a feature is null."""
+        @F.pandas_udf("double")
+        def predict(x: pd.Series) -> pd.Series:
+            rows = np.array(x.tolist(), dtype=float).reshape(len(x), -1)
+            return pd.Series(self.encode(rows) @ np.r_[self.coef, self.intercept]) if len(x) else pd.Series([], dtype=float)
 
+        return df.withColumn(name, predict(F.array(*[quoted(f).cast("double") for f in self.features])))
 
     def encode(self, x: np.ndarray) -> np.ndarray:
         """The random features of each row, and a last column of ones for the intercept."""
