@@ -7,6 +7,7 @@ bytes give every word's key at once, without a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -97,3 +98,17 @@ def shingle_keys(keys: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         total = total * np.uint64(_BASE) + keys[i:i + n]
     return mix(total)
+
+
+def span_keys(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keys of the neighbouring spans of ``data`` that begin and end at ``bounds``."""
+    part = data[bounds[0]:bounds[-1]]
+    at = bounds - bounds[0]
+    up, down = _span_powers(max(1 << 20, 1 << len(part).bit_length()))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part + np.uint64(1)) * up[:len(part)])])
+    return mix((sums[at[1:]] - sums[at[:-1]]) * down[at[:-1]])
+
+
+@lru_cache(maxsize=1)
+def _span_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_BASE, n), _powers(_INVERSE, n)

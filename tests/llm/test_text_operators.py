@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,20 @@ def test_pieces_equal_the_library_and_decode_back(spark, tokenizers):
     assert pieces.encode(docs.where(F.lit(False)), model).count() == 0
 
 
+def test_word_starts_are_those_of_the_library(tokenizers):
+    """Random strings of spaces, marks, line breaks and characters without a piece."""
+    rng = random.Random(1)
+    model = pieces.PieceModel(f"{tokenizers}/piece_bpe_32k.model")
+    parts = ["a", "b", "the", " ", "  ", "\n", "▁", "é", "語", "😀", "\t", "23", ".", "\r", "ing", "\x01"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
+    ids, counts = model.encode(pa.array(texts))
+    found = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)), pa.array(ids))
+    assert found.to_pylist() == [model.library.encode(t) for t in texts]
+    assert model.decode(found).to_pylist() == [t.replace("▁", " ") for t in texts]
+    broken = pa.array([None, [model.byte_ids[0xE8]], []], pa.list_(pa.int32()))
+    assert model.decode(broken).to_pylist() == [None, "\ufffd", ""]
+
+
 def test_license_notices_with_spans(spark):
     full = license_scan.NOTICES[4][1]
     changed = full.replace("free of charge", "at no charge").lower()
