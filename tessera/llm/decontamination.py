@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import saved
 from tessera.llm.words import ASCII_MARKS, shingle_keys, word_keys
 
 RADIUS = 23
@@ -192,5 +193,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str =
 
     Documents are recognized by id; a null id stands for all rows with a null id."""
     found = contaminated_passages(docs, benchmark, id_column, text_column, **options)
-    leaked = found.select(F.col(id_column).alias("__leaked")).distinct()
+    # Written apart, the list's true size tells Spark whether texts have to move to be joined with it.
+    leaked = saved(found.select(F.col(id_column).alias("__leaked")).distinct(), "leaked")
     return docs.join(leaked, docs[id_column].eqNullSafe(leaked["__leaked"]), "left_anti")

@@ -109,6 +109,15 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
         .where(_close("node", "other", max_distance)).unionByName(_links_by_centre(crowded, max_distance))
 
 
+def _with_group(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add ``group``, the least fingerprint of its group, to distinct fingerprints ``fp``."""
+    if not 0 <= max_distance <= 3:
+        raise ValueError("max_distance must be between 0 and 3 bits")
+    parts = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // PRINTS_PER_TASK)
+    roots = connected_components(fingerprint_links(prints.select("fp").repartition(parts), max_distance))
+    return prints.join(roots, prints["fp"] == roots["node"], "left").drop("node").withColumn("group", F.coalesce("root", "fp")).drop("root")
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``max_distance`` bits.
@@ -120,15 +129,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     takes part but is never a component's id, unless the group has no other.
     An empty table gives an empty result.
     """
-    if not 0 <= max_distance <= 3:
-        raise ValueError("max_distance must be between 0 and 3 bits")
     hashed = saved(docs.select(F.col(id_column).alias("id"), fingerprint_column(F.col(text_column), shingle_words).alias("fp")),
                    "fingerprints")
     prints = hashed.groupBy("fp").agg(F.min("id").alias("first_id"))
-    parts = max(docs.sparkSession.sparkContext.defaultParallelism, prints.count() // PRINTS_PER_TASK)
-    roots = connected_components(fingerprint_links(prints.select("fp").repartition(parts), max_distance))
-    grouped = saved(prints.join(roots, prints["fp"] == roots["node"], "left")
-                    .select("fp", "first_id", F.coalesce("root", "fp").alias("group")), "groups")
+    grouped = saved(_with_group(prints, max_distance), "groups")
     firsts = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     labels = saved(grouped.join(firsts.withColumn("group", F.col("group") + F.lit(0)), "group"), "labels")
     return hashed.join(labels, "fp").select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "group", "component_id")
@@ -137,10 +141,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` with one document of each near-duplicate group: the
-    one with the least id.  All columns stay as they are."""
-    found = near_duplicates(docs, id_column, text_column, shingle_words, max_distance)
-    kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).groupBy("group") \
-        .agg(F.min(F.struct(F.col(id_column).alias("id"), "fingerprint")).alias("__kept")).select("__kept")
-    marked = docs.withColumn("__print", fingerprint_column(F.col(text_column), shingle_words))
-    same = F.col("__kept.id").eqNullSafe(marked[id_column]) & (F.col("__kept.fingerprint") == F.col("__print"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_column, "__print"]).drop("__print")
+    one with the least id.  All columns stay as they are.
+
+    Rows are numbered as they are written with their fingerprints, so groups are
+    found from narrow columns, and a row is chosen even among equal ones."""
+    marked = saved(docs.withColumns({"__print": fingerprint_column(F.col(text_column), shingle_words),
+                                     "__row": F.monotonically_increasing_id()}), "marked")
+    first = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), F.col("__row").alias("row"))
+    prints = marked.groupBy(F.col("__print").alias("fp")).agg(F.min(first).alias("first"))
+    # Written apart, the list's true size tells Spark whether texts have to move to be joined with it.
+    kept = saved(_with_group(prints, max_distance).groupBy("group").agg(F.min("first").alias("first")).select("first.row"), "kept")
+    return marked.join(kept, marked["__row"] == kept["row"], "left_semi").drop("__print", "__row")
