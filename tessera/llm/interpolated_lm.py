@@ -1,14 +1,16 @@
 """Score texts with an n-gram model smoothed by deleted interpolation.
 
-The probability of a word is a mixture of maximum-likelihood estimates: by its
-history, by the word alone, and a uniform share for unknown words.  The weights
-depend on how often the history was seen.  They are learned by expectation-
-maximisation on training documents whose counts are deleted from the estimates.
+A word's probability after a history mixes the maximum-likelihood estimate with the
+probability after the history without its first word, and so on down to a uniform
+share for unknown words.  So the probabilities of all words add up to 1 after any
+history.  The weights depend on how often a history was seen.  They are learned by
+expectation-maximisation on training documents whose counts are deleted first.
 
 Counts of all n-grams of a large corpus fit no machine, and a row per word would
-drown the shuffle.  So documents are dealt into blocks; each block asks once for
-each of its distinct n-grams, packed into sorted arrays, and gets the corpus-wide
-counts back in the same order.
+drown the shuffle.  So documents are packed into blocks; each block asks for its
+distinct n-grams, in sorted arrays, and gets the corpus-wide counts back in the same
+order.  It asks for longer n-grams last, and only for those whose parts occur in
+other blocks too: no other block can hold the rest, whose counts it knows itself.
 """
 
 from __future__ import annotations
@@ -19,20 +21,22 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
 from tessera.llm.words import mix, word_keys
 
-# Text of a block, in bytes, and the least number of blocks.
-BLOCK_BYTES = 16 << 20
-LEAST_BLOCKS = 64
+# Text of a block, and of the documents whose n-grams one task counts, in bytes.
+BLOCK_BYTES = 8 << 20
+COUNTED_BYTES = 16 << 20
+LEAST_BUCKETS = 32
 # One in so many training documents has its counts deleted to learn the weights.
 DELETED = 10
-# The EM statistics group probabilities that are equal within 1 / STEPS of their logarithm.
+# The EM statistics group estimates that are equal within 1 / STEPS of their logarithm.
 STEPS = 20
-ROUNDS = 60
 _END = np.uint64(0xA076_1D64_78BD_642F)
 _PRIME = np.uint64(0x9E37_79B9_7F4A_7C15)
 
@@ -71,119 +75,246 @@ def _slices(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
         yield int(bucket[start]), slice(start, stop)
 
 
-def _ask(order: int, buckets: int):
-    """Distinct n-grams of a block, with their counts in its training documents."""
-    def run(key: tuple, block: pa.Table) -> pa.Table:
-        tokens = tokens_of(block["body"], order)
-        train = block["train"].to_numpy().astype(np.float64)[tokens.row]
-        out = []
-        for level, keys in enumerate(tokens.levels):
-            distinct, which = np.unique(keys, return_inverse=True)
-            counts = np.bincount(which, train, len(distinct)).astype(np.uint32)
-            out += [(bucket, level, key[0].as_py(), distinct[part].tobytes(), counts[part].tobytes())
-                    for bucket, part in _slices(distinct, buckets)]
-        names = ["bucket", "level", "block", "keys", "train"]
-        kinds = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack (id, body, train, deleted) rows into blocks of one kind each, compressed."""
+    held: dict[bool, list[pa.RecordBatch]] = {False: [], True: []}
+    size, made = {False: 0, True: 0}, 0
+    first_block = TaskContext.get().partitionId() << 32
+
+    def block(deleted: bool) -> pa.RecordBatch:
+        nonlocal made
+        docs = pa.Table.from_batches(held[deleted])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, docs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(docs)
+        made += 1
+        held[deleted], size[deleted] = [], 0
+        return pa.record_batch([pa.array([first_block + made]), pa.array([deleted]), pa.array([docs["train"].to_numpy().sum()], pa.int64()),
+                                pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["block", "deleted", "training", "docs"])
+
+    for batch in batches:
+        for deleted in (False, True):
+            rows = batch.filter(pc.equal(batch.column(3), deleted)).select([0, 1, 2])
+            ends = np.cumsum(pc.binary_length(rows.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+            first = 0
+            while first < rows.num_rows:
+                before = ends[first - 1] if first else 0
+                last = min(rows.num_rows, int(np.searchsorted(ends, before + BLOCK_BYTES - size[deleted])) + 1)
+                held[deleted].append(rows.slice(first, last - first))
+                size[deleted] += int(ends[last - 1] - before)
+                first = last
+                if size[deleted] >= BLOCK_BYTES:
+                    yield block(deleted)
+    for deleted in (False, True):
+        if held[deleted]:
+            yield block(deleted)
+
+
+def _unpacked(block: pa.Table) -> pa.Table:
+    return pa.ipc.open_stream(block["docs"][0].as_buffer()).read_all()
+
+
+def _small(values: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, which the first byte tells."""
+    kind = np.min_scalar_type(int(values.max(initial=0)))
+    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+
+
+def _counts(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_buffer()
+    return np.frombuffer(data, f"u{np.frombuffer(data, np.uint8, 1)[0]}", offset=1).astype(np.int64)
+
+
+def _before(values: np.ndarray, first: np.ndarray, at_start) -> np.ndarray:
+    """For each token the value of the token before it, or ``at_start``."""
+    out = np.roll(values, 1)
+    out[first] = at_start
+    return out
+
+
+class Level(NamedTuple):
+    """The distinct n-grams of one length in a block."""
+    keys: np.ndarray      # sorted
+    which: np.ndarray     # the n-gram that ends at each token
+    own: np.ndarray       # its count in the block's training documents
+    asked: np.ndarray     # whether other blocks may hold it
+
+
+def _level(tokens: Tokens, n: int, train: np.ndarray, shared: np.ndarray | None) -> Level:
+    """``shared`` tells for each token whether the shorter n-gram there is in other blocks."""
+    keys, example, which = np.unique(tokens.levels[n], return_index=True, return_inverse=True)
+    may = np.ones(len(keys), bool) if shared is None else (shared & _before(shared, tokens.first, True))[example]
+    return Level(keys, which, np.bincount(which, train, len(keys)).astype(np.int64), may)
+
+
+def _answered(tokens: Tokens, train: np.ndarray, answers: pa.Table | None, levels: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Corpus-wide and deleted counts at each token, and whether its n-gram is in other blocks, by level.
+
+    Deleted counts are right in blocks of deleted documents only."""
+    if not levels:
+        return
+    order = np.lexsort((answers["bucket"].to_numpy(), answers["level"].to_numpy()))
+    level = answers["level"].to_numpy()[order]
+    shared = None
+    for n in range(levels):
+        found = _level(tokens, n, train, shared)
+        rows = order[level == n].tolist()
+        total, deleted, others = found.own.copy(), found.own.copy(), np.zeros(len(found.keys), bool)
+        if rows:
+            for name, values in (("train", total), ("deleted", deleted), ("shared", others)):
+                if answers[name][rows[0]].is_valid:
+                    values[found.asked] = np.concatenate([_counts(answers[name][i]) for i in rows])
+        shared = others[found.which]
+        yield total[found.which], deleted[found.which], shared
+
+
+_ASKED = "bucket int, block bigint, deleted boolean, keys binary, train binary"
+_ANSWERED = "block bigint, level int, bucket int, train binary, deleted binary, shared binary, totals array<bigint>"
+
+
+def _ask(n: int, buckets: int):
+    """Ask for the n-grams of ``n + 1`` words that other blocks may hold."""
+    def run(block: pa.Table, answers: pa.Table | None) -> pa.Table:
+        docs = _unpacked(block)
+        tokens = tokens_of(docs["body"], n + 1)
+        train = docs["train"].to_numpy().astype(np.float64)[tokens.row]
+        shared = None
+        for _, _, shared in _answered(tokens, train, answers, n):
+            pass
+        found = _level(tokens, n, train, shared)
+        keys, own = found.keys[found.asked], found.own[found.asked]
+        out = [(bucket, block["block"][0].as_py(), block["deleted"][0].as_py(), keys[part].tobytes(), _small(own[part]))
+               for bucket, part in _slices(keys, buckets)]
+        kinds = {"bucket": pa.int32(), "block": pa.int64(), "deleted": pa.bool_(), "keys": pa.binary(), "train": pa.binary()}
+        return pa.table([pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds.values())], names=list(kinds))
 
     return run
 
 
-def _answer(key: tuple, asked: pa.Table) -> pa.Table:
+def _ask_for_words(buckets: int):
+    """Ask for all words, which needs no answers yet."""
+    ask = _ask(0, buckets)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from ask(pa.Table.from_batches([batch.slice(row, 1)]), None).to_batches()
+
+    return run
+
+
+def _answer(n: int):
     """Corpus-wide counts for every n-gram that the blocks asked for, in their order.
 
-    Blocks below zero are also told how many of them are deleted, which is what
-    all such blocks count."""
-    read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in asked[name]]
-    keys = read("keys", np.uint64)
-    distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
-    apart = asked["block"].to_numpy() < 0
-    counts = np.concatenate(read("train", np.uint32)).astype(np.float64)
-    train = np.bincount(which, counts, len(distinct)).astype(np.int64)
-    deleted = np.bincount(which, counts * np.repeat(apart, [len(k) for k in keys]), len(distinct)).astype(np.int64)
-    ends = np.cumsum([len(k) for k in keys])
-    parts = [which[end - len(k):end] for k, end in zip(keys, ends)]
-    n = len(keys)
-    # The bucket's share of the corpus totals goes with its first row.
-    alone = np.zeros((2, n), np.int64)
-    alone[:, 0] = (train > 0).sum(), train.sum()
-    return pa.table([asked["block"], asked["level"], asked["bucket"], pa.array([train[p].tobytes() for p in parts]),
-                     pa.array([deleted[p].tobytes() if own else None for p, own in zip(parts, apart)], pa.binary()), pa.array(alone[0]), pa.array(alone[1])], names=["block", "level", "bucket", "train", "deleted", "types", "tokens"])
-
-
-_ASKED = "bucket int, level int, block int, keys binary, train binary"
-_ANSWERED = "block int, level int, bucket int, train binary, deleted binary, types bigint, tokens bigint"
+    Only blocks of deleted documents learn how many of each n-gram are deleted.  ``totals``, in each bucket's first row, are its n-grams and their count, before and after deletion."""
+    def run(asked: pa.Table) -> pa.Table:
+        keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked["keys"]]
+        distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
+        sizes = [len(k) for k in keys]
+        own = np.concatenate([_counts(c) for c in asked["train"]]).astype(np.float64)
+        train = np.bincount(which, own, len(distinct)).astype(np.int64)
+        deleted = np.bincount(which, own * np.repeat(asked["deleted"].to_numpy(), sizes), len(distinct)).astype(np.int64)
+        shared = np.bincount(which, minlength=len(distinct)) > 1
+        parts = np.split(which, np.cumsum(sizes)[:-1])
+        kept = train - deleted
+        totals = [[int((train > 0).sum()), int(train.sum()), int((kept > 0).sum()), int(kept.sum())]] + [None] * (len(keys) - 1)
+        apart = asked["deleted"].to_pylist()
+        packed = [pa.array([_small(train[part]) for part in parts], pa.binary()),
+                  pa.array([_small(deleted[part]) if own else None for part, own in zip(parts, apart)], pa.binary()),
+                  pa.array([_small(shared[part].astype(np.int64)) for part in parts], pa.binary())]
+        return pa.table([asked["block"], pa.array([n] * len(keys), pa.int32()), asked["bucket"], *packed, pa.array(totals, pa.list_(pa.int64()))],
+                        names=["block", "level", "bucket", "train", "deleted", "shared", "totals"])
+
+    return run
 
 
 class Corpus(NamedTuple):
-    tokens: int
     types: int
+    tokens: int
     documents: int
 
-
-def _token_counts(tokens: Tokens, answers: pa.Table, name: str) -> list[np.ndarray]:
-    """``train`` or ``deleted`` counts of the n-gram ending at each token, by level."""
-    order = np.lexsort((answers["bucket"].to_numpy(), answers["level"].to_numpy()))
-    level = answers["level"].to_numpy()[order]
-    found = []
-    for n, keys in enumerate(tokens.levels):
-        parts = [np.frombuffer(answers[name][int(i)].as_buffer(), np.int64) for i in order[level == n]]
-        found.append(np.concatenate(parts)[np.unique(keys, return_inverse=True)[1]])
-    return found
+    @property
+    def uniform(self) -> float:
+        """The share of each known word, and of all unknown ones together."""
+        return 1 / (self.types + 1)
 
 
 def estimates(counts: list[np.ndarray], first: np.ndarray, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
-    """Per token: the frequency bucket of its history, and the estimates of all
-    levels, longest history first and the uniform share last."""
-    found, seen = [], np.full(len(counts[0]), corpus.tokens)
-    for level, count in enumerate(counts):
-        if level:
-            seen = np.roll(counts[level - 1], 1)
-            seen[first] = corpus.documents
-        found.append(count / np.maximum(seen, 1))
-    uniform = np.full(len(seen), 1 / (corpus.types + 1))
-    return np.frexp(seen.astype(np.float64))[1], np.stack(found[::-1] + [uniform], axis=1)
-
-
-def learn_weights(bucket: np.ndarray, shares: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Mixture weights of each bucket by expectation-maximisation.
-
-    Bucket 0, histories never seen, has no estimate of the longest level."""
-    levels = shares.shape[1]
-    weights = np.full((65, levels), 1 / levels)
-    weights[0] = [0] + [1 / (levels - 1)] * (levels - 1)
-    for _ in range(ROUNDS):
-        parts = weights[bucket] * shares
-        parts *= (count / parts.sum(axis=1))[:, None]
-        total = np.stack([np.bincount(bucket, parts[:, i], 65) for i in range(levels)], axis=1)
-        # A small constant keeps every word possible where a bucket has little to learn from.
-        total = total + 0.01 * (weights > 0)
-        weights = total / total.sum(axis=1, keepdims=True)
-    return weights
+    """Per token and level, shortest history first: the frequency bucket of the
+    history (0: never seen) and the maximum-likelihood estimate."""
+    seen = [np.full(len(counts[0]), corpus.tokens)] + [_before(count, first, corpus.documents) for count in counts[:-1]]
+    return (np.stack([np.frexp(s.astype(np.float64))[1] for s in seen], axis=1),
+            np.stack([count / np.maximum(s, 1) for count, s in zip(counts, seen)], axis=1))
+
+
+def mixed(bucket: np.ndarray, shares: np.ndarray, weights: np.ndarray, uniform: float) -> np.ndarray:
+    """Probability of each token: from the uniform share up, each level takes its weight."""
+    found = np.full(len(shares), uniform)
+    for level in range(shares.shape[1]):
+        weight = weights[level][bucket[:, level]]
+        found = weight * shares[:, level] + (1 - weight) * found
+    return found
 
 
 def _statistics(order: int, corpus: Corpus):
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _unpacked(block)
         tokens = tokens_of(docs["body"], order)
-        train, deleted = (_token_counts(tokens, answers, name) for name in ("train", "deleted"))
-        bucket, shares = estimates([t - d for t, d in zip(train, deleted)], tokens.first, corpus)
+        found = _answered(tokens, np.ones(len(tokens.row)), answers, order)
+        bucket, shares = estimates([total - deleted for total, deleted, _ in found], tokens.first, corpus)
         steps = np.where(shares > 0, np.rint(np.log(np.maximum(shares, 1e-300)) * STEPS), 1).astype(np.int32)
-        rows, n = np.unique(np.column_stack([bucket, steps]), axis=0, return_counts=True)
-        return pa.table({"bucket": pa.array(rows[:, 0], pa.int32()), "shares": pa.array(rows[:, 1:].tolist(), pa.list_(pa.int32())),
-                         "n": pa.array(n, pa.int64())})
+        rows = pd.DataFrame(np.column_stack([bucket, steps])).value_counts(sort=False)
+        values = rows.index.to_frame().to_numpy(np.int32)
+        return pa.table({"bucket": pa.array(values[:, :order].tolist(), pa.list_(pa.int32())),
+                         "step": pa.array(values[:, order:].tolist(), pa.list_(pa.int32())), "n": pa.array(rows.to_numpy(), pa.int64())})
 
     return run
 
 
+def best_weights(bucket: np.ndarray, ratio: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Weight of an estimate in each bucket by expectation-maximisation, where ``ratio``
+    is the estimate over the probability that it is mixed with."""
+    weights = np.full(65, 0.5)
+    total = np.bincount(bucket, count, 65)
+    while True:
+        part = weights[bucket] * ratio
+        taken = np.bincount(bucket, count * part / (part + 1 - weights[bucket]), 65)
+        # A small constant keeps every word possible where a bucket has little to learn from.
+        better = (taken + 0.01) / (total + 0.02)
+        if np.abs(better - weights).max() < 1e-6:
+            better[0] = 0   # histories never seen have no estimate
+            return better
+        weights = better
+
+
+def learn_weights(statistics: DataFrame, order: int, uniform: float) -> np.ndarray:
+    """Weights by level and bucket, shortest history first.
+
+    Each level needs only the ratios between its estimates and the level below, by
+    bucket: a table whose size does not grow with the corpus."""
+    weights = []
+    rows = statistics.withColumn("below", F.lit(uniform))
+    for level in range(order):
+        bucket, step = F.col("bucket")[level], F.col("step")[level]
+        estimate = F.when(step > 0, 0.0).otherwise(F.exp(step / STEPS))
+        ratios = rows.select(bucket.alias("b"), F.when(step <= 0, F.round(F.log(estimate / F.col("below")) * STEPS)).alias("ratio"), "n") \
+            .groupBy("b", "ratio").agg(F.sum("n").alias("n")).toPandas()
+        ratio = np.exp(ratios["ratio"].to_numpy(np.float64) / STEPS)
+        weights.append(best_weights(ratios["b"].to_numpy(np.int64), np.nan_to_num(ratio), ratios["n"].to_numpy(np.float64)))
+        weight = F.array(*map(F.lit, weights[-1].tolist()))[bucket]
+        rows = rows.withColumn("below", weight * estimate + (1 - weight) * F.col("below"))
+    return np.array(weights)
+
+
 def _score(order: int, corpus: Corpus, weights: np.ndarray):
     names = ["id", "n_tokens", "n_known", "base_score", "score"]
 
-    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = _unpacked(block)
         tokens = tokens_of(docs["body"], order)
-        counts = _token_counts(tokens, answers, "train")
-        bucket, shares = estimates(counts, tokens.first, corpus)
+        counts = [total for total, _, _ in _answered(tokens, docs["train"].to_numpy().astype(np.float64)[tokens.row], answers, order)]
         base = np.log10((counts[0] + 0.5) / (corpus.tokens + 0.5 * (corpus.types + 1)))
-        score = np.log10((weights[bucket] * shares).sum(axis=1))
+        score = np.log10(mixed(*estimates(counts, tokens.first, corpus), weights, corpus.uniform))
         per_row = lambda values: np.bincount(tokens.row, values, docs.num_rows)
         return pa.table([docs["id"], pa.array(per_row(None).astype(np.int64)), pa.array(per_row(counts[0] > 0).astype(np.int64)),
                          pa.array(per_row(base)), pa.array(per_row(score))], names=names)
@@ -202,30 +333,28 @@ def score_texts(docs: DataFrame, is_training, id_column: str = "doc_id", text_co
     and ``score``.  A null text is an empty one, which has only its end.  Without
     training rows every word is unknown.  An empty table gives an empty result.
     """
-    size = docs.agg(F.sum(F.octet_length(text_column)), F.sum(F.when(is_training, 1).otherwise(0))).first()
-    blocks = max(LEAST_BLOCKS, int((size[0] or 0) // BLOCK_BYTES))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"), F.coalesce(is_training, F.lit(False)).alias("train"))
     deleted = F.col("train") & (F.pmod(F.xxhash64(F.lit(3), "id"), F.lit(DELETED)) == 0)
-    # Documents with deleted counts have blocks of their own, below zero: learning the weights reads no others.
-    place = F.pmod(F.xxhash64("id", "body"), F.when(F.col("deleted"), F.lit(blocks // DELETED + 1)).otherwise(F.lit(blocks)))
-    dealt = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("body"),
-                        F.coalesce(is_training, F.lit(False)).alias("train")).withColumn("deleted", deleted) \
-        .withColumn("block", F.when(F.col("deleted"), -1 - place).otherwise(place).cast("int"))
-    asked = dealt.select("body", "train", "block").groupBy("block").applyInArrow(_ask(order, blocks), _ASKED)
-    answers = saved(asked.groupBy("bucket", "level").applyInArrow(_answer, _ANSWERED), "ngram-counts")
-    totals = answers.where("level = 0").agg(F.sum("tokens"), F.sum("types")).first()
-    corpus = Corpus(totals[0] or 0, totals[1] or 0, size[1] or 0)
-    answers = answers.drop("types", "tokens")
-    learned = dealt.where("deleted").select("block", "body").groupBy("block").cogroup(answers.where("block < 0").groupBy("block")) \
-        .applyInArrow(_statistics(order, corpus), "bucket int, shares array<int>, n bigint") \
-        .groupBy("bucket", "shares").agg(F.sum("n").alias("n")).toPandas()
-    weights = learn_weights(*_unpacked(learned, order))
-    scored = dealt.select("id", "body", "block").groupBy("block").cogroup(answers.drop("deleted").groupBy("block")) \
+    blocks = saved(rows.withColumn("deleted", deleted).mapInArrow(_packed, "block bigint, deleted boolean, training bigint, docs binary"), "text-blocks")
+    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, size // COUNTED_BYTES)
+    documents = blocks.agg(F.sum("training"), F.sum(F.when(F.col("deleted"), 0).otherwise(F.col("training")))).first()
+    asked = blocks.mapInArrow(_ask_for_words(buckets), _ASKED)
+    words = saved(asked.groupBy("bucket").applyInArrow(_answer(0), _ANSWERED), "ngram-counts")
+    totals = words.agg(*[F.sum(F.col("totals")[i]) for i in range(4)]).first()
+    corpus, kept = (Corpus(totals[i] or 0, totals[i + 1] or 0, documents[i // 2] or 0) for i in (0, 2))
+    answers = words.drop("totals")
+    for n in range(1, order):
+        asked = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_ask(n, buckets), _ASKED)
+        found = saved(asked.groupBy("bucket").applyInArrow(_answer(n), _ANSWERED), "ngram-counts")
+        answers = answers.unionByName(found.drop("totals"))
+    learning = blocks.where("deleted")
+    statistics = saved(learning.groupBy("block").cogroup(answers.where("deleted is not null").groupBy("block"))
+                       .applyInArrow(_statistics(order, kept), "bucket array<int>, step array<int>, n bigint")
+                       .groupBy("bucket", "step").agg(F.sum("n").alias("n")), "ngram-estimates")
+    weights = learn_weights(statistics, order, kept.uniform)
+    scored = blocks.groupBy("block").cogroup(answers.groupBy("block")) \
         .applyInArrow(_score(order, corpus, weights), f"id {docs.schema[id_column].dataType.simpleString()}, "
                       "n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(corpus.tokens).cast("bigint").alias("train_tokens"),
                          "base_score", "score")
-
-
-def _unpacked(learned: pd.DataFrame, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    steps = np.array(learned["shares"].tolist(), np.float64).reshape(-1, order + 1)
-    return learned["bucket"].to_numpy(np.int64), np.where(steps > 0, 0, np.exp(steps / STEPS)), learned["n"].to_numpy(np.float64)

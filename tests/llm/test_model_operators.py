@@ -73,10 +73,44 @@ def test_scores_use_two_words_of_history(spark):
     assert score[0] > score[400] + 0.5 and score[1] > score[401] + 0.5
 
 
-def test_mixture_weights_prefer_the_better_estimate():
-    shares = np.array([[0.5, 0.01, 0.001], [0.0, 0.01, 0.001]])
-    weights = interpolated_lm.learn_weights(np.array([4, 7]), shares, np.array([1000.0, 1000.0]))
-    assert weights[4].argmax() == 0 and weights[7].argmax() == 1 and np.allclose(weights.sum(axis=1), 1)
+def test_scores_equal_a_plain_model_whose_probabilities_add_up_to_one(spark, monkeypatch):
+    """The mixture over dictionaries of counts, with the same weights."""
+    weights = np.repeat([[0.9], [0.6], [0.3]], 65, axis=1)
+    weights[:, 0] = 0
+    monkeypatch.setattr(interpolated_lm, "learn_weights", lambda *_: weights)
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(0, 9))) for _ in range(200)] + ["a zz b c", "zz", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(5)
+    found = {r.doc_id: r.score for r in interpolated_lm.score_texts(docs, F.col("doc_id") < 150).collect()}
+    tokens = [["<", "<", *(t or "").split(), ">"] for t in texts]
+    grams = Counter(tuple(ws[i - n:i + 1]) for ws in tokens[:150] for i in range(2, len(ws)) for n in range(3))
+    seen = Counter()
+    for gram, n in grams.items():
+        seen[gram[:-1]] += n
+    known = [g[0] for g in grams if len(g) == 1]
+
+    def probability(word, before):
+        p = 1 / (len(known) + 1)
+        for n in range(3):
+            past = tuple(before[len(before) - n:])
+            if seen[past]:
+                p = weights[n][1] * grams[(*past, word)] / seen[past] + (1 - weights[n][1]) * p
+        return p
+
+    for i, ws in enumerate(tokens):
+        assert math.isclose(found[i], sum(math.log10(probability(ws[j], ws[:j])) for j in range(2, len(ws))), rel_tol=1e-9)
+    for before in (["a", "b"], ["zz", "a"], ["a", "zz"], ["<", "<"], ["<", "zz"]):
+        assert math.isclose(sum(probability(word, before) for word in [*known, "unknown"]), 1)
+
+
+def test_mixture_weights_reach_the_greatest_likelihood():
+    bucket, ratio, count = np.array([4, 4, 7, 7]), np.array([5.0, 0.0, 0.2, 2.0]), np.array([600.0, 400.0, 900.0, 100.0])
+    weights = interpolated_lm.best_weights(bucket, ratio, count)
+    for b in (4, 7):
+        tried = np.linspace(0.0001, 0.9999, 9999)[:, None]
+        likelihood = (count * np.log(tried * ratio + 1 - tried))[:, bucket == b].sum(axis=1)
+        assert abs(weights[b] - tried[likelihood.argmax()][0]) < 1e-3
+    assert weights[0] == 0
 
 
 def test_best_products_equal_brute_force(spark):
