@@ -36,6 +36,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The tokenizer library fails on runs of about a million spaces, so longer texts are cut, at a space if there is one.
 PIECE_CHARS = 100_000
 RECORDS_PER_BATCH = 64
+# Characters that are read back before they leave the task.
+CHARS_PER_BATCH = 4_000_000
 
 SPAN = "struct<start:int,end:int>"
 RECORD = ("tokens array<int>, positions array<int>, loss array<boolean>, "
@@ -231,15 +233,27 @@ def read_conversations(records: DataFrame, vocabulary: str, id_column: str = "co
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = turn_encoding(vocabulary)
         turn = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
+
+        def rows(found: list[tuple[Any, str, str]], kind: pa.DataType) -> pa.RecordBatch:
+            turns = [[{"role": role, "text": text} for role, text in parse_turns(formatted)] for _, formatted, _ in found]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([key for key, *_ in found], kind), pa.array(turns, turn), pa.array([f for _, f, _ in found], pa.string()),
+                 pa.array([learned for *_, learned in found], pa.string())], names=[id_column, "turns", "formatted", "learned"])
+
         for batch in batches:
             kind = batch.schema.field("conversations").type.value_type.field("id").type
+            # Thousands of long conversations may share one record's turns.
+            held, chars = [], 0
             for i in range(batch.num_rows):
                 tokens, loss = (batch[name][i].values.to_numpy(zero_copy_only=False) for name in ("tokens", "loss"))
-                found = list(unpack(tokens, loss, batch["turns"][i].as_py(), batch["conversations"][i].as_py(), encoding))
-                turns = [[{"role": role, "text": text} for role, text in parse_turns(formatted)] for _, formatted, _ in found]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([key for key, *_ in found], kind), pa.array(turns, turn), pa.array([f for _, f, _ in found], pa.string()),
-                     pa.array([learned for *_, learned in found], pa.string())], names=[id_column, "turns", "formatted", "learned"])
+                for found in unpack(tokens, loss, batch["turns"][i].as_py(), batch["conversations"][i].as_py(), encoding):
+                    held.append(found)
+                    chars += len(found[1])
+                    if chars >= CHARS_PER_BATCH:
+                        yield rows(held, kind)
+                        held, chars = [], 0
+            if held:
+                yield rows(held, kind)
 
     kind = records.schema["conversations"].dataType.elementType["id"].dataType.simpleString()
     return records.select("tokens", "loss", "turns", "conversations").mapInArrow(run, f"`{id_column}` {kind}, turns array<struct<role:string,text:string>>, formatted string, learned string")

@@ -105,7 +105,7 @@ def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations as training records, write these, and digest what is read back from them."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    records = saved(chat_trees.format_conversations(turns, vocabulary), "chat-records")
+    records = saved(chat_trees.format_conversations(turns, vocabulary), "chat-records", group_bytes=8 << 20)
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return chat_trees.read_conversations(records, vocabulary) \
         .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tessera.llm import chat_trees
 from tessera.llm.chat_trees import (PIECE_CHARS, encode_text, escape, format_conversations, format_turn, pack, parse_turns,
                                     read_conversations, turn_encoding, unescape)
 
@@ -71,6 +72,27 @@ def test_conversations_are_read_back(spark, vocabulary):
     assert format_conversations(spark.createDataFrame([], TURNS), vocabulary).count() == 0
 
 
+def test_copies_of_a_long_conversation_are_read_in_bounded_batches(spark, vocabulary, monkeypatch):
+    # Chat turns made up for the test.
+    rows = [(i, turn, role, "long text " * 2000, "x", 1) for i in range(40) for turn, role in enumerate(("user", "assistant"))]
+    records = format_conversations(spark.createDataFrame(rows, TURNS).coalesce(1), vocabulary)
+    monkeypatch.setattr(chat_trees, "CHARS_PER_BATCH", 100_000)
+    sizes = []
+
+    class Records:
+        """Runs the reader here to see its batches."""
+        schema = records.schema
+
+        def select(self, *names):
+            return self
+
+        def mapInArrow(self, run, schema):
+            sizes.extend(b.num_rows for b in run(iter(records.toArrow().to_batches())))
+
+    read_conversations(Records(), vocabulary)
+    assert sum(sizes) == 40 and max(sizes) <= 3
+
+
 def test_very_long_texts_are_encoded_whole(vocabulary):
     encoding = turn_encoding(vocabulary)
     for text in (" " * 1_200_000 + "x", "word and word " * 30_000, "x" * (PIECE_CHARS + 1), "\n" * PIECE_CHARS + " x"):
