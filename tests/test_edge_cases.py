@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,21 @@ def test_single_row_and_all_null_orders(spark):
     assert with_position(one, ["k"]).first().position == 0
     filled = ordered_fill(one, ["k"], ["v"], "linear").first()
     assert filled.v is None or math.isnan(filled.v)
+
+
+def test_correlation_does_not_multiply_the_rows(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 3)) + [1e6, 0, 5]
+    x[:, 2] += x[:, 1]
+    x[rng.random(x.shape) < 0.1] = np.nan
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["a", "b", "c"])).withColumn("d", F.lit(0.1)).repartition(5)
+    found = prof.correlation_long(df, ["a", "b", "c", "d"])
+    got = {(r.column_a, r.column_b): r.r for r in found.collect()}
+    expected = pd.DataFrame(x, columns=["a", "b", "c"]).corr()
+    assert len(got) == 16 and got["d", "d"] is None and got["a", "d"] is None
+    for a in "abc":
+        for b in "abc":
+            assert abs(got[a, b] - expected.loc[a, b]) < 1e-9
+    # Only the few pairs of names are exploded, after the rows are summed up.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate") and plan.count("Generate") == 1
