@@ -235,3 +235,10 @@ def test_support_vector_regression_reaches_the_least_objective(spark):
     assert reached <= least * 1.002
     scored = model.transform(df).toPandas()
     assert np.allclose(scored.prediction, model.encode(scored[["a", "b"]].to_numpy()) @ np.r_[model.coef, model.intercept])
+
+
+def test_silhouette_pairs_are_not_shuffled(spark):
+    _, df = _blobs(spark)
+    labelled = clu.kmeans(df, ["a", "b"], 3, seed=50)
+    plan = clu.silhouette_rows(labelled, "id", ["a", "b"], ["cluster"], block=50)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
