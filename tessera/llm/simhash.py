@@ -144,11 +144,18 @@ def keep_one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_colu
     one with the least id.  All columns stay as they are.
 
     Rows are numbered as they are written with their fingerprints, so groups are
-    found from narrow columns, and a row is chosen even among equal ones."""
+    found from narrow columns, and a row is chosen even among equal ones.  The chosen
+    rows are marked by one bit each: that list stays small enough to be sent to the
+    texts, which then don't move."""
     marked = saved(docs.withColumns({"__print": fingerprint_column(F.col(text_column), shingle_words),
                                      "__row": F.monotonically_increasing_id()}), "marked")
     first = F.struct(F.col(id_column).isNull().alias("nameless"), F.col(id_column).alias("id"), F.col("__row").alias("row"))
     prints = marked.groupBy(F.col("__print").alias("fp")).agg(F.min(first).alias("first"))
+    chosen = _with_group(prints, max_distance).groupBy("group").agg(F.min("first").alias("first")).select("first.row")
     # Written apart, the list's true size tells Spark whether texts have to move to be joined with it.
-    kept = saved(_with_group(prints, max_distance).groupBy("group").agg(F.min("first").alias("first")).select("first.row"), "kept")
-    return marked.join(kept, marked["__row"] == kept["row"], "left_semi").drop("__print", "__row")
+    kept = saved(chosen.groupBy(F.bitmap_bucket_number("row").alias("__bucket"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("__bits")), "kept")
+    place = F.bitmap_bit_position("__row")
+    byte = F.conv(F.hex(F.substring("__bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return marked.withColumn("__bucket", F.bitmap_bucket_number("__row")).join(kept, "__bucket") \
+        .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)

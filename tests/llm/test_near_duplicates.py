@@ -77,3 +77,16 @@ def test_groups_with_odd_rows(spark):
     kept = simhash.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 7, 8]
     assert simhash.near_duplicates(docs.where(F.lit(False))).count() == 0
+
+
+def test_texts_stay_in_place(spark):
+    """The list of chosen rows is short enough to be sent to the texts."""
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("a text of"), F.xxhash64("id")).alias("text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    try:
+        kept = simhash.keep_one_of_each_group(docs.unionByName(docs), max_distance=0)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(30_000))
