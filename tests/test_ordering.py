@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tessera.operators.features import label_codes
-from tessera.operators.ordering import (contiguous_folds, in_order, ordered_fill, sample_n, seeded_split, systematic_sample,
+from tessera.operators.ordering import (contiguous_folds, from_first_known, in_order, ordered_fill, sample_n, seeded_split, systematic_sample,
                                         with_position)
 from tessera.operators.profiling import value_counts
 
@@ -125,3 +125,16 @@ def test_codes_and_ranks_follow_value_order(spark):
     assert codes == {("b", "x"): 0, ("b", "é"): 1} | {("a", v): i for i, v in enumerate(sorted({a for a, _ in rows if a}))}
     ranked = value_counts(df, "b").orderBy("rank").collect()
     assert [(r.b, r.n, r["rank"]) for r in ranked] == [("x", 266, 1), ("é", 1, 2)] and ranked[0].share == 266 / 267
+
+
+def test_first_row_of_each_key_and_a_method_per_column(spark):
+    """Copies are dropped in their range, and all columns are filled in one pass."""
+    rows = [(i, None if i % 3 else float(i), None if i % 4 else i) for i in range(1, 40)]
+    ordered = in_order(spark.createDataFrame(rows * 2, "k bigint, a double, b bigint"), ["k"], 4, once=True)
+    found = ordered_fill(ordered, ["k"], ["a", "b"], {"a": "linear", "b": "forward"}).orderBy("k").collect()
+    assert [r.k for r in found] == list(range(1, 40))
+    assert [r.a for r in found] == [None] * 2 + [float(i) for i in range(3, 40)]
+    assert [r.b for r in found] == [i // 4 * 4 or None for i in range(1, 40)]
+    after = ordered.where(from_first_known(ordered, "b"))
+    assert sorted(r.k for r in after.collect()) == list(range(4, 40))
+    assert after.where(from_first_known(after.where("a < 0"), "a")).isEmpty()
