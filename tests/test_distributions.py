@@ -122,3 +122,21 @@ def test_exact_quantiles_equal_numpy(spark, ranges):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_knn_impute_equals_trying_all_donors(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 9, (400, 3)).astype(float)   # small whole numbers give many equal distances
+    x[rng.random(x.shape) < 0.3] = np.nan
+    rows = [(i, *(None if np.isnan(v) else float(v) for v in r)) for i, r in enumerate(x)]
+    found = knn_impute(spark.createDataFrame(rows, "id long, a double, b double, c double"), "id", ["a", "b", "c"], 2, block=32).toPandas()
+    for r in found.itertuples(index=False):
+        both = ~np.isnan(x) & ~np.isnan(x[r.id])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            distance = np.sqrt(3 / both.sum(axis=1) * np.where(both, (x - x[r.id]) ** 2, 0).sum(axis=1))
+        for c, value in enumerate(r[1:]):
+            if np.isnan(x[r.id, c]):
+                donors = [i for i in np.lexsort((np.arange(400), distance)) if both[i].any() and not np.isnan(x[i, c])][:2]
+                assert value == pytest.approx(x[donors, c].mean() if donors else np.nanmean(x[:, c]))
+            else:
+                assert value == x[r.id, c]
